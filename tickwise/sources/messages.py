@@ -84,10 +84,30 @@ def encode_messages(rows: DataFrame, columns: list[str] | None = None) -> DataFr
     body = F.to_json(F.struct(*[F.col(c) for c in columns]),
                      {"ignoreNullFields": "false", "timestampFormat": MESSAGE_TIME_FORMAT,
                       "timeZone": "UTC"})
+    body = _bare_non_finite(rows, columns, body)
     return rows.select(F.encode(F.col("symbol"), "UTF-8").alias("key"),
                        F.encode(body, "UTF-8").alias("value"))
 
 
+def _bare_non_finite(rows: DataFrame, columns: list[str], body: Column) -> Column:
+    """Write NaN and infinities as bare tokens, as senders do, not as quoted text.
+
+    Only rows holding such a value pay for the rewrite.
+    """
+    doubles = [f.name for f in rows.schema.fields
+               if f.name in columns and f.dataType.typeName() == "double"]
+    if not doubles:
+        return body
+    fixed = body
+    non_finite = F.lit(False)
+    for name in doubles:
+        fixed = F.regexp_replace(fixed, f'([{{,])"{name}":"(NaN|Infinity|-Infinity)"',
+                                 f'$1"{name}":$2')
+        value = F.col(name)
+        non_finite = non_finite | F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(F.coalesce(non_finite, F.lit(False)), fixed).otherwise(body)
+
+
 def encode_trade_messages(trades: DataFrame) -> DataFrame:
     return encode_messages(trades, TRADE_COLUMNS)
 
