@@ -1,0 +1 @@
+"""Structured Streaming jobs: raw landing, window-metric revisions, revision merging."""
