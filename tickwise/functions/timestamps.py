@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, 'T' or space, hh:mm[:ss[.fraction]], optional Z or +hh:mm.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO-8601 text to a UTC TIMESTAMP; NULL for anything else."""
-    with_zone = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    # Once the text has the ISO shape, it carries an offset exactly when it
+    # ends in Z or has a sign six characters from the end (+hh:mm).
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), with_zone.try_cast("timestamp"))
 
 

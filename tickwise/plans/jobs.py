@@ -24,14 +24,20 @@ from tickwise.sources import messages, sinks, tables
 
 # Decoding ------------------------------------------------------------------
 
+# A message's position on its topic; never NULL, so it spreads rows evenly.
+FEED_POSITION = ("partition", "offset")
+
+
 def parse_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade message decoded into typed trades with their trade value."""
-    return messages.parse_trades(tables.trade_feed(spark, data_dir))
+    return messages.parse_trades(tables.spread_small_scan(tables.trade_feed(spark, data_dir),
+                                                            *FEED_POSITION))
 
 
 def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote message decoded into typed quotes."""
-    return messages.parse_quotes(tables.quote_feed(spark, data_dir))
+    return messages.parse_quotes(tables.spread_small_scan(tables.quote_feed(spark, data_dir),
+                                                            *FEED_POSITION))
 
 
 def publish_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,17 @@ def _number_field(decoded: Column, text: Column, name: str) -> Column:
 
 
 def _decoded(feed: DataFrame, schema) -> DataFrame:
-    """One struct column ``_d`` with the decoded fields, plus the text ``_text``."""
+    """One struct column ``_d`` with the decoded fields, plus the text ``_text``.
+
+    The decode sits under a one-row ``inline``.  Without it, Catalyst would
+    rewrite a later filter on a decoded field (such as the window's
+    non-NULL timestamp test) into an expression on the raw text and run the
+    JSON parser once for the filter and again for the projection; a
+    generator is a boundary such predicates are not pushed through.
+    """
     text = F.col("value").cast("string")
     decoded = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return feed.select(text.alias("_text"), decoded.alias("_d"))
+    return feed.select(F.inline(F.array(F.struct(text.alias("_text"), decoded.alias("_d")))))
 
 
 def parse_trades(feed: DataFrame) -> DataFrame:
