@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 import tempfile
@@ -8,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tickwise.session import build_session  # noqa: E402
-
 
 def _data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -25,6 +22,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tickwise.session import build_session
+
     checkpoints = tempfile.mkdtemp(prefix="tickwise-tests-")
     session = build_session("local[4]", conf={
         "spark.sql.shuffle.partitions": "8",

@@ -43,6 +43,7 @@ def _decode(spark, values):
 
 
 def test_partial_and_malformed_messages(spark):
+    # Made-up, deliberately broken messages for the test.
     values = [
         b'{"symbol":"A","price":10.5,"size":2,"extra":1}',
         b'{"symbol":"A","size":2}',
@@ -64,6 +65,7 @@ def test_partial_and_malformed_messages(spark):
 
 
 def test_timestamps_are_strict_iso_and_utc(spark):
+    # Made-up timestamps, several deliberately malformed.
     stamps = ["2024-01-01T10:00:05", "2024-01-01T12:00:05+02:00", "2024-01-01T10:00:05Z",
               "2024-01-01 10:00:05.25", "x", "", "1709650931402", "2024-01-01T25:00:05",
               "2024-01-01", " 2024-01-01T10:00:05"]

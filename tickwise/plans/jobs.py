@@ -192,6 +192,7 @@ def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Checks --------------------------------------------------------------------------
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liveness: the number of raw trades; always passes."""
     return checks.check_row_count(tables.landed_trades(spark, data_dir))
 
 
@@ -202,32 +203,39 @@ def check_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 
 def check_metric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw metric rows lacking a VWAP, a symbol or a window start; fails above zero."""
     return checks.check_metric_nulls(tables.trade_metric_log(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five not-null tests of the staging layer."""
     return checks.check_not_null(clean_trades(spark, data_dir), stage_metrics(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trade symbols that are not listed instruments, with row counts."""
     return checks.check_accepted_values(clean_trades(spark, data_dir),
                                         tables.instruments(spark, data_dir))
 
 
 def check_trade_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick contract over decoded trades: fields present, price and size positive."""
     return checks.check_trade_contract(parse_trades(spark, data_dir))
 
 
 def check_quote_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote contract over decoded quotes: fields present, ask above bid."""
     return checks.check_quote_contract(parse_quotes(spark, data_dir))
 
 
 def check_symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked instruments never seen in the decoded trade feed."""
     return checks.check_symbol_coverage(parse_trades(spark, data_dir),
                                         tables.instruments(spark, data_dir))
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six declared data tests of the staging layer, with failure counts."""
     return checks.staging_tests(clean_trades(spark, data_dir), stage_metrics(spark, data_dir),
                                 tables.instruments(spark, data_dir))
 
