@@ -75,8 +75,9 @@ def test_symbol_coverage_counts_exact_text_only(spark):
     assert sorted(r[0] for r in checks.check_symbol_coverage(trades, listed).collect()) == ["MSFT"]
 
 
-def test_quality_report_collects_every_check(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("scale", SCALES)
+def test_quality_report_collects_every_check(spark, data_root, scale):
+    data_dir = str(data_root / scale)
     report = _report(jobs.quality_report(spark, data_dir))
     assert len(report) == 15
     parts = {}

@@ -95,18 +95,63 @@ def check_accepted_values(staged_trades: DataFrame, instruments: DataFrame) -> D
     return per_symbol.join(listed, on="symbol", how="left_anti").select("symbol", "row_count")
 
 
-def check_trade_contract(trades: DataFrame) -> DataFrame:
-    """Tick contract over decoded trades: fields present, price and size positive."""
+TRADE_CONTRACT_CHECKS = ["trade_fields_present", "trade_price_positive", "trade_size_positive"]
+
+
+def _trade_contract_counts() -> list[Column]:
     fields = ["symbol", "price", "size", "exchange", "timestamp", "ingested_at"]
     any_missing = F.lit(False)
     for c in fields:
         any_missing = any_missing | F.col(c).isNull()
-    counts = trades.agg(
+    return [
         _count_if(any_missing).alias("trade_fields_present"),
         _count_if(F.col("price").isNotNull() & ~(F.col("price") > 0)).alias("trade_price_positive"),
-        _count_if(F.col("size").isNotNull() & ~(F.col("size") > 0)).alias("trade_size_positive"))
-    return _report(counts, ["trade_fields_present", "trade_price_positive",
-                            "trade_size_positive"])
+        _count_if(F.col("size").isNotNull() & ~(F.col("size") > 0)).alias("trade_size_positive"),
+    ]
+
+
+def check_trade_contract(trades: DataFrame) -> DataFrame:
+    """Tick contract over decoded trades: fields present, price and size positive."""
+    return _report(trades.agg(*_trade_contract_counts()), TRADE_CONTRACT_CHECKS)
+
+
+def _membership_counts(profile: DataFrame, instruments: DataFrame, tracked_only: bool,
+                       sums: list[str], unlisted: tuple[str, str] | None = None,
+                       missing: str | None = None) -> DataFrame:
+    """One-row totals over a per-symbol profile joined to the instrument list.
+
+    ``sums`` are summed over every profile row (NULL symbols included, which
+    never match).  ``unlisted = (name, column)`` sums ``column`` over profile
+    symbols that are not instruments; ``missing`` counts instruments absent
+    from the profile.  Both inputs hold one row per symbol, so the full
+    outer join is between two small tables.
+    """
+    listed = instruments.where(F.col("tracked")) if tracked_only else instruments
+    listed = listed.select(F.col("symbol").alias("_listed")).distinct()
+    joined = profile.join(listed, profile["symbol"] == listed["_listed"], "full_outer")
+    in_profile = F.col("_in_profile").isNotNull()
+    totals = [F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).alias(c) for c in sums]
+    if unlisted:
+        name, column = unlisted
+        totals.append(F.coalesce(F.sum(F.when(F.col("_listed").isNull() & F.col("symbol").isNotNull(),
+                                              F.col(column))), F.lit(0)).alias(name))
+    if missing:
+        totals.append(_count_if(F.col("_listed").isNotNull() & ~in_profile).alias(missing))
+    return joined.agg(*totals)
+
+
+def feed_checks(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Tick contract and symbol coverage from one pass over the decoded feed.
+
+    The feed is reduced to one row per decoded symbol with its violation
+    counts (combined partially, so small whatever the feed's size); the
+    contract sums them and coverage counts tracked symbols with no row.
+    """
+    profile = (trades.groupBy("symbol").agg(*_trade_contract_counts())
+               .withColumn("_in_profile", F.lit(True)))
+    counts = _membership_counts(profile, instruments, tracked_only=True,
+                                sums=TRADE_CONTRACT_CHECKS, missing="symbol_coverage")
+    return _report(counts, TRADE_CONTRACT_CHECKS + ["symbol_coverage"])
 
 
 def check_quote_contract(quotes: DataFrame) -> DataFrame:
@@ -130,6 +175,46 @@ def check_symbol_coverage(trades: DataFrame, instruments: DataFrame) -> DataFram
     return tracked.join(seen, on="symbol", how="left_anti")
 
 
+def raw_trade_checks(raw_trades: DataFrame, instruments: DataFrame, as_of,
+                     max_age: dt.timedelta = FRESHNESS_MAX_AGE) -> DataFrame:
+    """Checks of raw trades in one pass: row count, freshness, staged-trade tests.
+
+    Returns ``row_count``, ``freshness``, the three ``stg_trades`` not-null
+    tests and ``accepted_values`` (valid rows whose symbol is not an
+    instrument).  The table is reduced to one row per symbol first.
+    """
+    valid = (F.col("price") > 0) & (F.col("size") > 0) & F.col("symbol").isNotNull()
+    null_names = [f"stg_trades.{c}" for c in NOT_NULL_TRADE_TESTS]
+    profile = (raw_trades.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        _count_if(F.col("loaded_at") >= freshness_cutoff(as_of, max_age)).alias("freshness"),
+        *[_count_if(valid & F.col(c).isNull()).alias(n)
+          for c, n in zip(NOT_NULL_TRADE_TESTS, null_names)],
+        _count_if(valid).alias("_valid"))
+        .withColumn("_in_profile", F.lit(True)))
+    counts = _membership_counts(profile, instruments, tracked_only=False,
+                                sums=["row_count", "freshness"] + null_names,
+                                unlisted=("accepted_values", "_valid"))
+    report = _report(counts, ["row_count", "freshness"] + null_names + ["accepted_values"])
+    passed = (F.when(F.col("check_name") == "row_count", F.lit(True))
+              .when(F.col("check_name") == "freshness", F.col("observed") > 0)
+              .otherwise(F.col("passed")))
+    return report.withColumn("passed", passed)
+
+
+def metric_log_checks(metric_log: DataFrame) -> DataFrame:
+    """Raw metric nulls and the staged-metric not-null tests in one pass over the log."""
+    lacking = (F.col("vwap").isNull() | F.col("symbol").isNull()
+               | F.col("window_start").isNull())
+    staged = F.col("symbol").isNotNull()
+    names = [f"stg_trade_metrics.{c}" for c in NOT_NULL_METRIC_TESTS]
+    counts = metric_log.agg(
+        _count_if(lacking).alias("metric_nulls"),
+        *[_count_if(staged & F.col(c).isNull()).alias(n)
+          for c, n in zip(NOT_NULL_METRIC_TESTS, names)])
+    return _report(counts, ["metric_nulls"] + names)
+
+
 def staging_tests(staged_trades: DataFrame, staged_metrics: DataFrame,
                   instruments: DataFrame) -> DataFrame:
     """The six declared staging tests, all reported even when some fail."""

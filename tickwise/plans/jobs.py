@@ -241,28 +241,20 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Every data-quality check over raw, staged and feed data in one report."""
+    """Every data-quality check over raw, staged and feed data in one report.
+
+    Each table is read once: raw trades (row count, freshness, staged-trade
+    not-null and accepted-values tests), the metric log (metric nulls,
+    staged-metric not-null tests), the quote feed (quote contract) and the
+    trade feed, decoded once for the tick contract and symbol coverage.
+    """
     raw = tables.landed_trades(spark, data_dir)
-    metric_log = tables.trade_metric_log(spark, data_dir)
     listed = tables.instruments(spark, data_dir)
-    trades = parse_trades(spark, data_dir)
-    staged_trades = staging.clean_trades(raw)
     as_of = as_of if as_of is not None else layers.latest_load_time(raw)
-    parts = [
-        checks.check_row_count(raw),
-        checks.check_freshness(raw, as_of),
-        checks.check_metric_nulls(metric_log),
-        checks.check_not_null(staged_trades, staging.stage_metrics(metric_log)),
-        checks.check_trade_contract(trades),
-        checks.check_quote_contract(parse_quotes(spark, data_dir)),
-        checks.count_as_check(checks.check_accepted_values(staged_trades, listed),
-                              "accepted_values", weight="row_count"),
-        checks.count_as_check(checks.check_symbol_coverage(trades, listed), "symbol_coverage"),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return (checks.raw_trade_checks(raw, listed, as_of)
+            .unionByName(checks.metric_log_checks(tables.trade_metric_log(spark, data_dir)))
+            .unionByName(checks.feed_checks(parse_trades(spark, data_dir), listed))
+            .unionByName(checks.check_quote_contract(parse_quotes(spark, data_dir))))
 
 
 # Layers and exports ----------------------------------------------------------------
