@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?"
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?"
                  r"(Z|[+-]\d{2}:\d{2})?$")
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 EPOCH = dt.datetime(1970, 1, 1)
@@ -24,7 +24,7 @@ def parse_time(value):
     y, mo, d, h, mi, s, frac, zone = m.groups()
     micros = int((frac or "0")[:6].ljust(6, "0"))
     try:
-        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s or 0), micros)
+        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), micros)
     except ValueError:
         return None
     if zone and zone != "Z":

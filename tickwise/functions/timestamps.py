@@ -1,8 +1,8 @@
 """Strict ISO-8601 parsing of message timestamps.
 
 Senders write event and send times as ISO-8601 text: a date, ``T`` or a
-space, a time with optional fraction, then optionally ``Z`` or an ``+HH:MM``
-offset.  Text without an offset is UTC.  Spark's own string-to-timestamp
+space, a time to the second with optional fraction, then optionally ``Z`` or
+an ``+HH:MM`` offset.  Text without an offset is UTC.  Spark's own string-to-timestamp
 cast accepts more (bare dates, one-digit fields, zone names, padding), so
 the text is checked against the ISO shape first and anything else is NULL.
 The result does not depend on the session time zone.
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time: date, 'T' or space, hh:mm[:ss[.fraction]], optional Z or +hh:mm.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+# ISO-8601 date-time: date, 'T' or space, hh:mm:ss[.fraction], optional Z or +hh:mm.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def parse_iso_timestamp(text: Column) -> Column:

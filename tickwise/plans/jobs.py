@@ -152,8 +152,12 @@ def feed_recent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_symbol(hourly: DataFrame) -> str | None:
-    """The mart symbol with the most trades (ties by symbol): one value to the driver."""
-    row = (hourly.groupBy("symbol").agg(F.sum("total_trades").alias("n"))
+    """The upper-case mart symbol with the most trades (ties by symbol): one value to the driver.
+
+    Only upper-case symbols can be found by a case-insensitive read.
+    """
+    row = (hourly.where(F.col("symbol") == F.upper("symbol"))
+           .groupBy("symbol").agg(F.sum("total_trades").alias("n"))
            .orderBy(F.desc("n"), F.asc("symbol")).select("symbol").first())
     return row[0] if row else None
 
