@@ -107,6 +107,15 @@ def hourly_performance_tumbling(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.hourly_performance(staging.stage_metrics(tumbling_window_metrics(spark, data_dir)))
 
 
+def hourly_performance_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly performance from the window metrics of valid raw trades only.
+
+    Built from ``clean_window_metrics``, so no window lacks a symbol or a
+    VWAP: the rollup a refresh publishes when the metric checks must pass.
+    """
+    return marts.hourly_performance(staging.stage_metrics(clean_window_metrics(spark, data_dir)))
+
+
 def symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol VWAP mean and sample deviation over the staged history."""
     return marts.symbol_stats(stage_metrics(spark, data_dir))
