@@ -109,3 +109,27 @@ def test_valid_window_vwap_between_low_and_high(spark, data_root):
                             ((F.col("vwap") < F.col("min_price")) |
                              (F.col("vwap") > F.col("max_price"))))
     assert outside.count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_anomalies_match_composition_over_plain_decoding(spark, data_root, scale):
+    data_dir = data_root / scale
+    decoded = spark.createDataFrame(
+        [t for t in _decoded_feed(data_dir)],
+        "symbol string, price double, size int, timestamp timestamp, trade_value double")
+    staged = staging.stage_metrics(windows.window_metrics(decoded))
+    expected = spark_rows(marts.anomalies(marts.anomaly_scores(staged)))
+    actual = spark_rows(jobs.feed_anomalies(spark, str(data_dir)))
+    assert_same_multiset(actual, expected, "feed_anomalies")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_recent_performance_matches_composition(spark, data_root, scale):
+    data_dir = data_root / scale
+    decoded = spark.createDataFrame(
+        [t for t in _decoded_feed(data_dir)],
+        "symbol string, price double, size int, timestamp timestamp, trade_value double")
+    hourly = marts.hourly_performance(staging.stage_metrics(windows.window_metrics(decoded)))
+    expected = [tuple(r) for r in hourly.orderBy(F.desc("hour"), "symbol").limit(50).collect()]
+    actual = [tuple(r) for r in jobs.feed_recent_performance(spark, str(data_dir)).collect()]
+    assert actual == expected

@@ -18,7 +18,7 @@ from tickwise.functions.schemas import HOURLY_COLUMNS
 from tickwise.operators import checks, marts, reports, revisions, staging, windows
 from tickwise.operators.lateness import late_trade_report as _late_trade_report
 from tickwise.plans import layers
-from tickwise.session import run_folder
+from tickwise.session import reliable_checkpoint, run_folder
 from tickwise.sources import messages, sinks, tables
 
 
@@ -132,8 +132,13 @@ def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the feed, window it, stage, score and keep the flagged windows."""
-    staged = staging.stage_metrics(window_metrics(spark, data_dir))
+    """Decode the feed, window it, stage, score and keep the flagged windows.
+
+    Scoring reads the staged windows twice (symbol statistics, then every
+    window), so they are checkpointed once: the feed is decoded and windowed
+    a single time, and the windows are far smaller than the feed.
+    """
+    staged = reliable_checkpoint(staging.stage_metrics(window_metrics(spark, data_dir)))
     return marts.anomalies(marts.anomaly_scores(staged))
 
 

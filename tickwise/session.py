@@ -59,6 +59,19 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def reliable_checkpoint(frame):
+    """Materialise ``frame`` in the shared checkpoint folder and cut its lineage.
+
+    Later plans read the written files instead of recomputing, and the files
+    outlive any executor, unlike a cached or locally checkpointed copy.
+    """
+    spark = frame.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tickwise/{job}/{uuid.uuid4().hex}"
