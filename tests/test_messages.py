@@ -91,3 +91,29 @@ def test_encode_then_parse_round_trips(spark):
     assert keys[2] is None and bytes(keys[0]) == b"AAPL"
     back = messages.parse_trades(encoded).drop("trade_value")
     assert_same_multiset(spark_rows(back), rows, "round trip")
+
+
+def test_quote_encoding_round_trips(spark):
+    # Made-up quotes for the round trip, a crossed one and NULLs included.
+    rows = [("MSFT", 415.0, 415.02, 100, 200, dt.datetime(2024, 3, 4, 15, 0, 0, 1),
+             dt.datetime(2024, 3, 4, 15, 0, 0, 2)),
+            ("msft", 415.02, 415.0, None, 1, None, dt.datetime(2024, 3, 4, 15, 0, 1)),
+            (None, float("nan"), None, 0, 2147483647, dt.datetime(2024, 3, 4, 15, 0, 2), None)]
+    quotes = spark.createDataFrame(
+        rows, "symbol string, bid_price double, ask_price double, bid_size int, ask_size int, "
+              "timestamp timestamp, ingested_at timestamp")
+    back = messages.parse_quotes(messages.encode_quote_messages(quotes))
+    assert_same_multiset(spark_rows(back), rows, "quote round trip")
+
+
+def test_published_messages_decode_to_the_raw_trades(spark, data_root):
+    data_dir = str(data_root / "odd")
+    published = jobs.publish_trade_messages(spark, data_dir)
+    raw = spark.read.parquet(str(data_root / "odd" / "landed_trades.parquet")).drop("loaded_at")
+    back = messages.parse_trades(published).drop("trade_value")
+    assert_same_multiset(spark_rows(back), spark_rows(raw), "publish")
+    from pyspark.sql import functions as F
+    text = F.col("value").cast("string")
+    symbol = F.from_json(text, "symbol string")["symbol"]
+    mismatched = published.where(~F.encode(symbol, "UTF-8").eqNullSafe(F.col("key")))
+    assert mismatched.count() == 0

@@ -228,14 +228,6 @@ def staging_tests(staged_trades: DataFrame, staged_metrics: DataFrame,
                     F.col("observed").alias("failures"), "passed"))
 
 
-def count_as_check(rows: DataFrame, name: str, weight: str | None = None) -> DataFrame:
-    """Summarise a list of offending rows as one check row (count or sum of ``weight``)."""
-    measure = F.sum(weight) if weight else F.count(F.lit(1))
-    return (rows.agg(F.coalesce(measure, F.lit(0)).cast("bigint").alias("observed"))
-            .select(F.lit(name).alias("check_name"), "observed",
-                    (F.col("observed") == 0).alias("passed")))
-
-
 def failed_checks(report: DataFrame) -> list[str]:
     """Names of failed checks in a report (a small, bounded collect)."""
     return [r["check_name"] for r in report.where(~F.col("passed")).select("check_name").collect()]

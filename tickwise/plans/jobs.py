@@ -40,9 +40,16 @@ def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
                                                             *FEED_POSITION))
 
 
-def publish_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trades encoded as topic messages keyed by symbol."""
-    return messages.encode_trade_messages(tables.landed_trades(spark, data_dir))
+def publish_trade_messages(spark: SparkSession, data_dir: str,
+                           output: str | None = None) -> DataFrame:
+    """Raw trades encoded as topic messages keyed by symbol, written to a message folder.
+
+    The messages go to ``output`` (a new folder below the shared folder by
+    default) in the topic's key/value shape, and are returned as written.
+    """
+    output = output or f"{run_folder(spark, 'publish')}/md.trades.v1"
+    encoded = messages.encode_trade_messages(tables.landed_trades(spark, data_dir))
+    return sinks.write_messages(encoded, output)
 
 
 # Window metrics --------------------------------------------------------------

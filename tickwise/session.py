@@ -9,7 +9,6 @@ symbol) are split.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,3 @@ def reliable_checkpoint(frame):
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tickwise/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
