@@ -148,3 +148,21 @@ def test_merge_keeps_newest_revision_and_ignores_replays(spark, data_root, scrat
                         drain=True)
     merged = merge.read_merged(spark, table)
     assert_same_multiset(spark_rows(merged), spark_rows(revisions.latest_revisions(log)), "merge")
+
+
+def test_processor_stops_both_queries_when_one_stops(spark, scratch):
+    import threading
+    _write_batches(spark, f"{scratch}/topic", REPLAY[:2])
+    topic = topics.read_landing_folder(spark, f"{scratch}/topic")
+    layout = stream_jobs.StreamLayout(f"{scratch}/out")
+    started = stream_jobs.start_processor(topic, layout, trigger="1 second")
+
+    def stop_first():
+        started[0].processAllAvailable()
+        started[0].stop()
+
+    stopper = threading.Thread(target=stop_first)
+    stopper.start()
+    queries.run_queries(started, drain=False, timeout_seconds=120)
+    stopper.join()
+    assert not any(q.isActive for q in started)

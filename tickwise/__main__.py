@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return 0
 
-    spark = build_session()
+    spark = build_session(streaming=args.command == "stream")
     if args.command == "run":
         available = batch_jobs()
         if args.job not in available:

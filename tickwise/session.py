@@ -24,13 +24,26 @@ RECOMMENDED_CONF = {
 }
 
 
+# For long-running streams over many symbols: keep window state in RocksDB,
+# off the JVM heap, instead of the default in-memory state store.  Set before
+# a stream's first run; a checkpoint keeps the provider it was started with.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tickwise",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the operators expect."""
+                  conf: dict[str, str] | None = None, streaming: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the operators expect.
+
+    ``streaming`` adds the state-store settings for long-running streams.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
