@@ -166,3 +166,22 @@ def test_processor_stops_both_queries_when_one_stops(spark, scratch):
     queries.run_queries(started, drain=False, timeout_seconds=120)
     stopper.join()
     assert not any(q.isActive for q in started)
+
+
+def test_hourly_rollup_of_revisions(spark, scratch):
+    from tickwise.operators import marts, staging
+    _write_batches(spark, f"{scratch}/topic", REPLAY)
+    topic = topics.read_landing_folder(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    layout = stream_jobs.StreamLayout(f"{scratch}/out")
+    stream_jobs.metric_revisions(topic, layout, trigger=DRAIN, drain=True)
+    log = stream_jobs.read_metric_revisions(spark, layout).drop("batch_id")
+
+    def hourly(frame):
+        rows = marts.hourly_performance(staging.stage_metrics(frame)).collect()
+        return {r["hour"].strftime("%H:%M"): tuple(r)[2:] for r in rows}
+
+    every = hourly(log)
+    assert every["09:00"] == (101.5, 101.0, 100.0, 102.0, 40, 2, 1.9802, 2.0)
+    assert every["10:00"] == (107.0714, 107.0, 100.0, 112.0, 130, 12, 1.3579, 12.0)
+    newest = hourly(revisions.latest_revisions(log))
+    assert newest["10:00"] == (107.0, 107.0, 100.0, 112.0, 80, 8, 1.8813, 12.0)
