@@ -11,7 +11,7 @@ WITH staged AS (
 ),
 hourly AS (
     SELECT symbol,
-           date_trunc('hour', window_start) AS hour,
+           time_bucket(INTERVAL 1 HOUR, window_start) AS hour,
            coalesce(cast(round(try_cast(avg(vwap) AS decimal(28,9)), 4) AS double), round(avg(vwap), 4)) AS avg_vwap,
            coalesce(cast(round(try_cast(avg(avg_price) AS decimal(28,9)), 4) AS double), round(avg(avg_price), 4)) AS avg_price,
            coalesce(cast(round(try_cast(min(min_price) AS decimal(28,9)), 4) AS double), round(min(min_price), 4)) AS session_low,
@@ -21,6 +21,6 @@ hourly AS (
            coalesce(cast(round(try_cast(avg(price_volatility_pct) AS decimal(28,9)), 4) AS double), round(avg(price_volatility_pct), 4)) AS avg_volatility_pct,
            coalesce(cast(round(try_cast(max(max_price) - min(min_price) AS decimal(28,9)), 4) AS double), round(max(max_price) - min(min_price), 4)) AS price_range
     FROM staged
-    GROUP BY symbol, date_trunc('hour', window_start)
+    GROUP BY symbol, time_bucket(INTERVAL 1 HOUR, window_start)
 )
 SELECT * FROM hourly
