@@ -1,0 +1 @@
+"""Column-expression helpers: rounding, timestamp parsing, schemas."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: windows, staging, marts, reports, revisions, checks."""

@@ -1,0 +1 @@
+"""Where data comes from and goes to: tables, topic messages and streams, sinks."""
