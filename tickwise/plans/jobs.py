@@ -149,6 +149,17 @@ def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.anomalies(marts.anomaly_scores(staged))
 
 
+def clean_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly flags over the window metrics of valid raw trades only.
+
+    Invalid trades (NULL, zero or negative prices and sizes, missing
+    symbols) and repeated revisions cannot distort a symbol's baseline here.
+    The staged windows are checkpointed once and read by both scoring passes.
+    """
+    staged = reliable_checkpoint(staging.stage_metrics(clean_window_metrics(spark, data_dir)))
+    return marts.anomalies(marts.anomaly_scores(staged))
+
+
 # Reads ---------------------------------------------------------------------------
 
 def symbols(spark: SparkSession, data_dir: str) -> DataFrame:
