@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_multiset, spark_rows
 from tickwise.functions.schemas import ENVELOPE_SCHEMA
+from tickwise.functions.timestamps import parse_iso_timestamp
 from tickwise.operators import revisions, windows
 from tickwise.sources import messages, topics
 from tickwise.streaming import jobs as stream_jobs
@@ -185,3 +186,31 @@ def test_hourly_rollup_of_revisions(spark, scratch):
     assert every["10:00"] == (107.0714, 107.0, 100.0, 112.0, 130, 12, 1.3579, 12.0)
     newest = hourly(revisions.latest_revisions(log))
     assert newest["10:00"] == (107.0, 107.0, 100.0, 112.0, 80, 8, 1.8813, 12.0)
+
+
+def test_in_order_replay_ends_at_the_batch_result(spark, data_root, scratch):
+    # Replayed in event-time order no trade is late, so the newest revision
+    # of every window equals the batch window metrics.
+    feed = spark.read.parquet(str(data_root / "sf0.001" / "trade_feed.parquet"))
+    event_text = F.from_json(F.col("value").cast("string"), "timestamp string")["timestamp"]
+    events = feed.withColumn("_event", F.unix_micros(parse_iso_timestamp(event_text)))
+    low, high = events.agg(F.min("_event"), F.max("_event")).first()
+    slices = 4
+    part = F.coalesce(F.floor((F.col("_event") - F.lit(low)) * F.lit(slices)
+                              / F.lit(high - low + 1)), F.lit(0))
+    folder = f"{scratch}/topic"
+    for i in range(slices):
+        events.where(part == i).drop("_event").write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    layout = stream_jobs.StreamLayout(f"{scratch}/out")
+    stream_jobs.metric_revisions(
+        topics.read_landing_folder(spark, folder, max_files_per_trigger=1), layout,
+        trigger=DRAIN, drain=True)
+    streamed = stream_jobs.read_metric_revisions(spark, layout)
+    newest = (streamed.groupBy("window_start", "symbol")
+              .agg(F.max(F.struct("batch_id", "trade_count", "total_volume")).alias("n"))
+              .select("window_start", "symbol", "n.trade_count", "n.total_volume"))
+    replayed = spark.read.parquet(folder)
+    batch = windows.window_metrics(messages.parse_trades(replayed)).select(
+        "window_start", "symbol", "trade_count", "total_volume")
+    assert_same_multiset(spark_rows(newest), spark_rows(batch), "in-order replay")

@@ -133,3 +133,12 @@ def test_feed_recent_performance_matches_composition(spark, data_root, scale):
     expected = [tuple(r) for r in hourly.orderBy(F.desc("hour"), "symbol").limit(50).collect()]
     actual = [tuple(r) for r in jobs.feed_recent_performance(spark, str(data_dir)).collect()]
     assert actual == expected
+
+
+def test_sliding_windows_count_each_trade_twice(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    trades = [t for t in _decoded_feed(data_dir) if t[3] is not None]
+    totals = jobs.window_metrics(spark, str(data_dir)).agg(
+        F.sum("trade_count"), F.sum("total_volume")).first()
+    assert totals[0] == 2 * len(trades)
+    assert totals[1] == 2 * sum(t[2] for t in trades if t[2] is not None)
