@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Remove the files of a checkpointed DataFrame once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
