@@ -141,3 +141,27 @@ def test_gated_refresh_refreshes_when_checks_pass(spark, data_root, scratch):
     report = layers.gated_refresh(raw, clean_log, scratch, layers.default_as_of(raw))
     assert all(r["refreshed"] for r in report.collect())
     assert spark.read.parquet(f"{scratch}/mart_symbol_performance").count() > 0
+
+
+def test_warehouse_roundtrip_replaces_the_stored_table(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    url = jobs.derby_memory_url("tickwise_replace_test")
+    mart = jobs.hourly_performance(spark, data_dir)
+    first = jobs.warehouse_roundtrip(spark, data_dir, url=url)
+    second = jobs.warehouse_roundtrip(spark, data_dir, url=url)
+    assert first.count() == second.count() == mart.count()
+    assert second.exceptAll(mart).count() == 0 and mart.exceptAll(second).count() == 0
+    assert second.columns == mart.columns
+    assert [f.dataType for f in second.schema] == [f.dataType for f in mart.schema]
+
+
+def test_backfill_replaces_the_stored_metrics(spark, data_root, scratch):
+    from tickwise.operators import windows
+    data_dir = str(data_root / "odd")
+    output = f"{scratch}/trade_metrics"
+    jobs.backfill_window_metrics(spark, data_dir, output=output)
+    stored = jobs.backfill_window_metrics(spark, data_dir, output=output).drop("processed_at")
+    expected = windows.window_metrics(
+        windows.with_trade_value(tables.landed_trades(spark, data_dir))).drop("processed_at")
+    assert stored.count() == expected.count()
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0

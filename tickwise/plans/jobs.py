@@ -11,6 +11,8 @@ folder below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -335,7 +337,6 @@ def warehouse_roundtrip(spark: SparkSession, data_dir: str, url: str | None = No
     only suits single-machine sessions; clusters pass the URL of a shared
     database.
     """
-    import uuid
     url = url or derby_memory_url(f"tickwise_{uuid.uuid4().hex[:12]}")
     mart = hourly_performance(spark, data_dir)
     sinks.write_jdbc_table(mart, url, table)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.schemas import METRIC_COLUMNS, RAW_TRADE_COLUMNS
+from tickwise.functions.schemas import METRIC_COLUMNS, QUOTE_COLUMNS, RAW_TRADE_COLUMNS
 from tickwise.operators import windows
 
 TRIGGER_INTERVAL = "30 seconds"
@@ -62,7 +62,7 @@ def land_raw_trades(trades: DataFrame, output: str, checkpoint: str, trigger=Non
 
 
 def land_raw_quotes(quotes: DataFrame, output: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    from tickwise.functions.schemas import QUOTE_COLUMNS
+    """Raw quote landing: decoded quotes, stamped with load time."""
     return land_raw(quotes, QUOTE_COLUMNS, output, checkpoint, trigger, "raw_quotes")
 
 
