@@ -1,7 +1,7 @@
 """Trades that reached the raw table too late for any of their windows.
 
 A load batch is the set of raw rows sharing one ``loaded_at``.  Structured
-Streaming judges a batch against the watermark of the batches before it:
+Streaming tests a batch against the watermark of the batches before it:
 the greatest event time seen so far minus the delay.  A trade is late when
 that watermark is at or past the end of the last window holding it, so it
 could change no open window.
@@ -27,7 +27,7 @@ def _seconds(text: str) -> int:
 
 
 def batch_watermarks(raw_trades: DataFrame, delay: str = "30 seconds") -> DataFrame:
-    """One row per load batch: ``loaded_at`` and the watermark it was judged against."""
+    """One row per load batch: ``loaded_at`` and the watermark it was tested against."""
     per_batch = (raw_trades.groupBy("loaded_at")
                  .agg(F.max("timestamp").alias("batch_max"))
                  .withColumn("load_day", F.to_date(F.col("loaded_at"))))

@@ -186,7 +186,7 @@ def feed_recent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_symbol(hourly: DataFrame) -> str | None:
-    """The upper-case mart symbol with the most trades (ties by symbol): one value to the driver.
+    """The upper-case mart symbol with the most trades (ties by symbol): one value to the Spark driver.
 
     Only upper-case symbols can be found by a case-insensitive read.
     """

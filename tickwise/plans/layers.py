@@ -97,5 +97,5 @@ def latest_load_time(raw_trades: DataFrame):
 
 
 def default_as_of(raw_trades: DataFrame) -> dt.datetime | None:
-    """The newest load time as a value (one aggregated row to the driver)."""
+    """The newest load time as a value (one aggregated row to the Spark driver)."""
     return raw_trades.agg(F.max("loaded_at")).first()[0]
