@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_multiset, assert_same_sequence, duck_rows, spark_rows
-from tickwise.plans import jobs, reference_sql
+from tickwise.plans import jobs, duckdb_sql
 
 # Jobs whose processed_at is the run time, which no statement can state.
 RUN_TIME_STAMPED = {"clean_window_metrics", "backfill_window_metrics"}
@@ -15,15 +15,15 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+@pytest.mark.parametrize("name", duckdb_sql.names())
+def test_job_matches_duckdb_sql(spark, data_root, name, scale):
     data_dir = data_root / scale
     if not data_dir.exists():
         pytest.skip(f"no {scale} data")
     frame = getattr(jobs, name)(spark, str(data_dir))
     if name in RUN_TIME_STAMPED:
         frame = frame.drop("processed_at")
-    columns, expected = duck_rows(reference_sql.statement(name), data_dir)
+    columns, expected = duck_rows(duckdb_sql.statement(name), data_dir)
     assert frame.columns == columns
     actual = spark_rows(frame)
     if name in ORDERED:
