@@ -51,7 +51,8 @@ def test_revisions_per_batch_and_late_row(spark, scratch):
     _write_batches(spark, f"{scratch}/topic", REPLAY)
     topic = topics.read_landing_folder(spark, f"{scratch}/topic", max_files_per_trigger=1)
     layout = stream_jobs.StreamLayout(f"{scratch}/out")
-    stream_jobs.processor_job(topic, layout, trigger=DRAIN, drain=True)
+    stream_jobs.metric_revisions(topic, layout, trigger=DRAIN, drain=True)
+    stream_jobs.ingest_trades(topic, layout, trigger=DRAIN, drain=True)
     assert _revisions(spark, layout) == [
         (0, "09:59:30", 101.5, 40, 2), (0, "10:00:00", 101.5, 40, 2),
         (1, "10:00:00", 102.0, 50, 3), (1, "10:00:30", 104.0, 10, 1),
@@ -124,6 +125,8 @@ def test_restart_from_checkpoints_loses_and_repeats_nothing(spark, data_root, sc
         time.sleep(0.01)
     for q in second:
         q.stop()
+    before_last_run = stream_jobs.read_metric_revisions(spark, layout).agg(
+        F.max("batch_id")).first()[0]
     stream_jobs.processor_job(topic(), layout, trigger=DRAIN, drain=True)
     feed = spark.read.parquet(str(data_root / "sf0.001" / "trade_feed.parquet"))
     raw = stream_jobs.read_raw_trades(spark, layout).drop("loaded_at")
@@ -132,7 +135,12 @@ def test_restart_from_checkpoints_loses_and_repeats_nothing(spark, data_root, sc
     revs = stream_jobs.read_metric_revisions(spark, layout)
     assert revs.groupBy("window_start", "symbol", "batch_id").count() \
         .where(F.col("count") > 1).count() == 0
-    assert revs.agg(F.max("batch_id")).first()[0] >= 4
+    assert revs.agg(F.max("batch_id")).first()[0] > before_last_run
+    batch = windows.window_metrics(messages.parse_trades(feed)).select(
+        "window_start", "symbol", F.col("trade_count").alias("full_count"))
+    over = revs.join(batch, ["window_start", "symbol"]).where(
+        F.col("trade_count") > F.col("full_count"))
+    assert over.count() == 0
 
 
 def test_merge_keeps_newest_revision_and_ignores_replays(spark, data_root, scratch):
@@ -214,3 +222,15 @@ def test_in_order_replay_ends_at_the_batch_result(spark, data_root, scratch):
     batch = windows.window_metrics(messages.parse_trades(replayed)).select(
         "window_start", "symbol", "trade_count", "total_volume")
     assert_same_multiset(spark_rows(newest), spark_rows(batch), "in-order replay")
+
+
+def test_metric_query_reads_the_landed_table_not_the_topic(spark, scratch):
+    _write_batches(spark, f"{scratch}/topic", REPLAY[:2])
+    layout = stream_jobs.StreamLayout(f"{scratch}/out")
+    started = stream_jobs.start_processor(topics.read_landing_folder(spark, f"{scratch}/topic"),
+                                          layout, trigger=DRAIN, drain=True)
+    queries.run_queries(started, drain=True)
+    raw, metrics = started
+    assert "topic" in raw.lastProgress["sources"][0]["description"]
+    assert "raw_trades" in metrics.lastProgress["sources"][0]["description"]
+    assert stream_jobs.read_metric_revisions(spark, layout).count() == 3

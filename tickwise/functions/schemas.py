@@ -54,6 +54,17 @@ HOURLY_COLUMNS = ["symbol", "hour", "avg_vwap", "avg_price", "session_low", "ses
 ANOMALY_COLUMNS = ["window_start", "window_end", "symbol", "vwap", "mean_vwap", "stddev_vwap",
                    "deviation", "is_anomaly"]
 
+# The raw trades table as the landing stream writes it.
+RAW_TRADE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("size", T.IntegerType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("hour", T.TimestampType()),
