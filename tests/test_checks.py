@@ -165,3 +165,22 @@ def test_backfill_replaces_the_stored_metrics(spark, data_root, scratch):
         windows.with_trade_value(tables.landed_trades(spark, data_dir))).drop("processed_at")
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_not_null_tests_count_nulls_not_nans(spark):
+    staged_trades = spark.createDataFrame(
+        [("A", float("nan"), 1), ("B", 1.0, 2)], "symbol string, price double, size int")
+    staged_metrics = spark.createDataFrame(
+        [("A", float("nan")), ("B", None), ("C", None)], "symbol string, vwap double")
+    report = _report(checks.check_not_null(staged_trades, staged_metrics))
+    assert report == {"stg_trades.symbol": (0, True), "stg_trades.price": (0, True),
+                      "stg_trades.size": (0, True), "stg_trade_metrics.symbol": (0, True),
+                      "stg_trade_metrics.vwap": (2, False)}
+
+
+def test_metric_null_check_counts_each_row_once(spark):
+    log = spark.createDataFrame(
+        [(None, None, None), (dt.datetime(2024, 1, 1), "A", float("nan")),
+         (dt.datetime(2024, 1, 1), None, 1.0), (dt.datetime(2024, 1, 1), "A", 1.0)],
+        "window_start timestamp, symbol string, vwap double")
+    assert _report(checks.check_metric_nulls(log)) == {"metric_nulls": (2, False)}

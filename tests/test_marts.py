@@ -96,3 +96,15 @@ def test_export_json_parses_back_to_the_mart(spark, data_root, scratch):
     assert parsed.exceptAll(hourly).count() == 0 and hourly.exceptAll(parsed).count() == 0
     first = lines.first()["line"]
     assert first.startswith('{"symbol":') and '"hour":"2024-03-0' in first
+
+
+def test_json_lines_keep_nulls_and_column_order(spark):
+    import json
+    from tickwise.sources import sinks
+    rows = spark.createDataFrame(
+        [("A", dt.datetime(2024, 3, 4, 14, 0), None, 1.5)],
+        "symbol string, hour timestamp, avg_vwap double, avg_price double")
+    line = sinks.json_lines(rows).first()["line"]
+    assert list(json.loads(line)) == ["symbol", "hour", "avg_vwap", "avg_price"]
+    assert json.loads(line) == {"symbol": "A", "hour": "2024-03-04 14:00:00", "avg_vwap": None,
+                                "avg_price": 1.5}
