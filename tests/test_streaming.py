@@ -125,8 +125,9 @@ def test_restart_from_checkpoints_loses_and_repeats_nothing(spark, data_root, sc
         time.sleep(0.01)
     for q in second:
         q.stop()
-    before_last_run = stream_jobs.read_metric_revisions(spark, layout).agg(
-        F.max("batch_id")).first()[0]
+    earlier = stream_jobs.read_metric_revisions(spark, layout)
+    before_last_run = earlier.agg(F.max("batch_id")).first()[0]
+    earlier_rows = spark_rows(earlier)
     stream_jobs.processor_job(topic(), layout, trigger=DRAIN, drain=True)
     feed = spark.read.parquet(str(data_root / "sf0.001" / "trade_feed.parquet"))
     raw = stream_jobs.read_raw_trades(spark, layout).drop("loaded_at")
@@ -135,7 +136,10 @@ def test_restart_from_checkpoints_loses_and_repeats_nothing(spark, data_root, sc
     revs = stream_jobs.read_metric_revisions(spark, layout)
     assert revs.groupBy("window_start", "symbol", "batch_id").count() \
         .where(F.col("count") > 1).count() == 0
-    assert revs.agg(F.max("batch_id")).first()[0] > before_last_run
+    # Batch ids continue after a restart: batches written before the last
+    # run are left exactly as they were, and none is written again.
+    assert_same_multiset(spark_rows(revs.where(F.col("batch_id") <= before_last_run)),
+                         earlier_rows, "earlier batches")
     batch = windows.window_metrics(messages.parse_trades(feed)).select(
         "window_start", "symbol", F.col("trade_count").alias("full_count"))
     over = revs.join(batch, ["window_start", "symbol"]).where(
