@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts, as flat numpy arrays over Arrow buffers.
 
 A word is a run of bytes other than space and the controls 0x09 to 0x0D.
-Hashes lower-case A-Z and no other letter.  Equal words always hash alike;
+Equal words always hash alike;
 two different words collide with a chance of about 2**-60.
 """
 
@@ -28,6 +28,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_CASED_CODES = _BYTE_CODES.copy()
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _PLACE_CODES = mix(np.arange(1 << 32, (1 << 32) + 1024, dtype=np.uint64)) | np.uint64(1)
 
@@ -78,17 +79,54 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash for each word."""
-    if not len(starts):
+def span_hashes(spans: np.ndarray, lengths: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash for each of the byte runs laid end to end in ``spans``."""
+    if not len(lengths):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
     firsts = np.cumsum(lengths) - lengths
-    places = np.arange(firsts[-1] + lengths[-1]) - np.repeat(firsts, lengths)
-    codes = _BYTE_CODES[data[_IS_WORD[data]]] * place_codes(int(lengths.max()))[places]
+    places = np.arange(len(spans)) - np.repeat(firsts, lengths)
+    codes = (_BYTE_CODES if fold_case else _CASED_CODES)[spans] * place_codes(int(lengths.max()))[places]
     return mix(np.add.reduceat(codes, firsts) + lengths.astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash for each word; A-Z count as a-z unless ``fold_case`` is off."""
+    return span_hashes(data[_IS_WORD[data]], ends - starts, fold_case)
+
+
+class SpanCodes:
+    """Token ids of texts cut into spans, where each distinct span is encoded once.
+
+    ``encode`` maps a list of strings to a list of id arrays.  What it returned
+    is kept for later texts, up to ``most`` spans at a time.
+    """
+
+    def __init__(self, encode, most: int = 400_000):
+        self.encode, self.most, self.known = encode, most, {}
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and for each span the number of ids before it (plus the total)."""
+        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        names = distinct.tolist()
+        if len(self.known) > self.most:
+            self.known = {}
+        fresh = [k for k, name in enumerate(names) if name not in self.known]
+        raw = data.tobytes()
+        spans = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist())]
+        for k, ids in zip(fresh, self.encode(spans) if spans else []):
+            self.known[names[k]] = np.asarray(ids, np.int32).tobytes()
+        codes = [self.known[name] for name in names]
+        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        flat, firsts = np.frombuffer(b"".join(codes), np.int32), np.cumsum(lengths) - lengths
+        return gather(flat, firsts[place], lengths[place])
+
+
+def gather(flat: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the runs ``flat[first:first + length]``; also return where each begins (plus the total)."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return flat[np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], lengths)], offsets
+
+
 def shingle_sets(hashes: np.ndarray, word_offsets: np.ndarray, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """For each text, its distinct shingles of ``width`` words as sorted 64-bit hashes.
 
