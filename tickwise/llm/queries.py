@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import language_id, lattice_score, mixing, pieces, pivot_index, shingle_join, token_files, vector_groups
+from tickwise.llm import language_id, lattice_score, license_scan, mixing, pieces, pivot_index, shingle_join, token_files, vector_groups
 from tickwise.llm.storage import new_folder
 
 
@@ -69,3 +69,8 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language_id.held_out_rows("doc_id", 3, 1)
     network = language_id.train_network(documents.where(~held_out))
     return language_id.label_languages(documents, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return license_scan.scan_licenses(read(spark, data_dir, "documents"))

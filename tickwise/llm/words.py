@@ -63,11 +63,14 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the number of words before it (plus the total)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the number of words before it (plus the total).
+
+    ``letters`` tells for each byte value whether it belongs to words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = _IS_WORD[data]
+    inside = letters[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     text_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -89,9 +92,9 @@ def span_hashes(spans: np.ndarray, lengths: np.ndarray, fold_case: bool = True)
     return mix(np.add.reduceat(codes, firsts) + lengths.astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True, letters: np.ndarray = _IS_WORD) -> np.ndarray:
     """A 64-bit hash for each word; A-Z count as a-z unless ``fold_case`` is off."""
-    return span_hashes(data[_IS_WORD[data]], ends - starts, fold_case)
+    return span_hashes(data[letters[data]], ends - starts, fold_case)
 
 
 class SpanCodes:
