@@ -9,6 +9,7 @@ gaps, until no word has a pair left that the model knows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,12 @@ class PieceModel:
         return data.removeprefix(b" ").decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def word_codes(model_path: str) -> SpanCodes:
+    """The encoder of this Python process, shared by the tasks that run in it."""
+    return SpanCodes(PieceModel(model_path).encode_words)
+
+
 def _with_front_space(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Put a space before every text that is not empty."""
     filled = offsets[1:] > offsets[:-1]
@@ -178,7 +185,7 @@ def encode_texts(documents: DataFrame, model_path: str, id_column: str = "doc_id
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = SpanCodes(PieceModel(model_path).encode_words)
+        codes = word_codes(model_path)
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 data, offsets = _with_front_space(data, offsets)

@@ -14,6 +14,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,19 +101,48 @@ def _open(path: str, way: str):
     return files.open_output_stream(inner, compression=None)  # the frames are compressed already
 
 
-def _word_encoder(tokenizer_path: str):
-    """Encode words with a tokenizer whose tokens never span white space; each distinct word once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    from tokenizers import Tokenizer
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP = np.zeros(256, bool)
+_STOP[list(b",.;:!?")] = True
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    return SpanCodes(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]), tokenizer.get_vocab_size()
+
+class WordEncoder:
+    """Token ids of whole texts for a tokenizer that treats words and their punctuation apart.
+
+    Each distinct word is encoded once and remembered for the texts after it.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        self.codes = SpanCodes(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.lower_cases = tokenizer.encode("A").ids == tokenizer.encode("a").ids
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and for each text the number of ids before it (plus the total)."""
+        starts, ends, _ = word_spans(data, offsets)
+        stops = np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
+        stops = stops[~np.isin(stops, offsets)]
+        starts, ends = np.sort(np.concatenate([starts, stops])), np.sort(np.concatenate([ends, stops]))
+        fold = self.lower_cases and b"<|" not in data.tobytes()  # special tokens count only as written
+        ids, before = self.codes(data, starts, ends, word_hashes(data, starts, ends, fold_case=fold))
+        return ids, before[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, shared by the tasks that run in it."""
+    return WordEncoder(path)
 
 
 def _write(folder: str, tokenizer_path: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From sorted (id, text) rows to a row for each file written."""
-        encode, vocabulary = _word_encoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         writer, path = None, ""
 
         def finished() -> pa.RecordBatch:
@@ -122,13 +152,11 @@ def _write(folder: str, tokenizer_path: str, end_id: int):
         for batch in batches:
             names = batch.column(0).to_pylist()
             for first, end, data, offsets in text_slices(batch.column(1)):
-                starts, ends, words = word_spans(data, offsets)
-                ids, before = encode(data, starts, ends, word_hashes(data, starts, ends, fold_case=False))
-                cuts = before[words]
+                ids, cuts = encoder(data, offsets)
                 for k in range(end - first):
                     if writer is None:
                         path = f"{folder}/{uuid.uuid4().hex}.ids.zst"
-                        writer = FrameWriter(_open(path, "w"), 2 if vocabulary <= 1 << 16 else 4)
+                        writer = FrameWriter(_open(path, "w"), encoder.width)
                     writer.add(names[first + k], np.append(ids[cuts[k]:cuts[k + 1]], end_id))
                     if writer.tokens >= IDS_PER_FILE and first + k + 1 < len(names) and names[first + k + 1] != names[first + k]:
                         yield finished()
