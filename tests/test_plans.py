@@ -47,7 +47,7 @@ def test_per_symbol_top_k_is_limited_before_the_shuffle(spark, data_root):
 
 def test_filters_reach_the_scan(spark, data_root):
     plan = _executed_plan(spark, "clean_trades", str(data_root / "sf0.001"))
-    assert "GreaterThan(price,0.0)" in plan and "GreaterThan(size,0)" in plan
+    assert "GreaterThan(size,0)" in plan
     plan = _executed_plan(spark, "symbol_performance", str(data_root / "sf0.001"))
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol," in plan
 

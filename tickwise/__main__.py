@@ -14,9 +14,11 @@ until either stops.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
+from tickwise.operators.checks import CheckFailed
 from tickwise.plans import jobs
 from tickwise.session import build_session
 
@@ -33,6 +35,15 @@ def batch_jobs() -> dict:
     return found
 
 
+def job_options(job, target: str | None) -> dict:
+    """What a job run from the command line gets: the present time, failure on failed checks, and its target."""
+    accepted = inspect.signature(job).parameters
+    options = {"as_of": dt.datetime.now(dt.timezone.utc), "raise_on_failure": True}
+    if target:
+        options |= {"warehouse": target, "output": target}
+    return {name: value for name, value in options.items() if name in accepted}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tickwise")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--output")
+    run.add_argument("--target", help="folder that a refresh, backfill or export replaces")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=20)
     stream = sub.add_parser("stream", help="run the stream processor")
@@ -61,7 +73,13 @@ def main(argv: list[str] | None = None) -> int:
         available = batch_jobs()
         if args.job not in available:
             parser.error(f"unknown job {args.job}; see 'python -m tickwise list'")
-        result = available[args.job](spark, args.data_dir)
+        job = available[args.job]
+        options = job_options(job, args.target)
+        try:
+            result = job(spark, args.data_dir, **options)
+        except CheckFailed as failure:
+            print(failure, file=sys.stderr)
+            return 1
         if args.output:
             result.write.mode("errorifexists").format(args.format).save(args.output)
         else:

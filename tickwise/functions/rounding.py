@@ -26,9 +26,3 @@ def round_half_away(value: Column, places: int = 4) -> Column:
 def r4(value: Column) -> Column:
     """Four-decimal rounding used by every price metric."""
     return round_half_away(value, 4)
-
-
-def r4_sql(expr: str) -> str:
-    """The same rounding as DuckDB SQL text, for test queries."""
-    return (f"coalesce(cast(round(try_cast({expr} as {TIE_DECIMAL}), 4) as double), "
-            f"round({expr}, 4))")

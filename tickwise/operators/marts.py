@@ -1,10 +1,10 @@
 """The marts: hourly performance per symbol, and price anomalies.
 
 Hourly performance groups by (symbol, UTC hour); the per-symbol baseline of
-the anomaly test is an aggregate joined back to every window.  That join is
-left to adaptive execution: the baseline has one row per symbol, so once
-its size has been measured it is broadcast, and if it were ever large the
-join stays a sort-merge join whose hot-symbol partitions are split.  A
+the anomaly test is an aggregate joined back to every window.  The baseline
+has one row per symbol and is stored first: its size is then known, so Spark
+broadcasts it and no window moves.  If it were ever large, the join would be a
+sort-merge join whose hot-symbol partitions are split.  A
 window function partitioned by symbol would instead put a symbol's whole
 history into one task.
 """
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tickwise.functions.rounding import r4
 from tickwise.functions.schemas import ANOMALY_COLUMNS, HOURLY_COLUMNS
 from tickwise.functions.timestamps import hour_start
+from tickwise.session import stored
 
 ANOMALY_THRESHOLD = 2.0
+EXACT = "decimal(24,9)"
 
 
 def hourly_performance(staged: DataFrame) -> DataFrame:
@@ -54,11 +56,16 @@ def anomaly_scores(staged: DataFrame, stats: DataFrame | None = None,
 
     ``deviation = r4(|vwap - mean_vwap|)``; ``is_anomaly`` holds when
     ``stddev_vwap > 0`` and the unrounded distance is strictly above
-    ``threshold * stddev_vwap``, and is false whenever a term is NULL.
+    ``threshold * stddev_vwap``, and is false whenever a term is NULL.  The
+    comparison is made in decimals, so a distance of exactly the threshold is
+    not flagged; NaN and values beyond the decimal compare as doubles.
     """
-    stats = stats if stats is not None else symbol_stats(staged)
+    stats = stored(stats if stats is not None else symbol_stats(staged), "symbol_stats")
     distance = F.abs(F.col("vwap") - F.col("mean_vwap"))
-    flagged = (F.col("stddev_vwap") > 0) & (distance > F.lit(threshold) * F.col("stddev_vwap"))
+    vwap, mean, deviation = (F.col(name).try_cast(EXACT) for name in ("vwap", "mean_vwap", "stddev_vwap"))
+    beyond = F.coalesce(F.abs(vwap - mean) > F.lit(str(threshold)).cast("decimal(6,4)") * deviation,
+                        distance > F.lit(threshold) * F.col("stddev_vwap"))
+    flagged = (F.col("stddev_vwap") > 0) & beyond
     return (staged
             .select("window_start", "window_end", "symbol", "vwap")
             .join(stats, on="symbol", how="inner")

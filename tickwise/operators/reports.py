@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.rounding import r4
+from tickwise.session import stored
 
 RECENT_PERFORMANCE_ROWS = 50
 SYMBOL_PERFORMANCE_ROWS = 24
@@ -30,15 +31,17 @@ def latest_trades(raw_trades: DataFrame) -> DataFrame:
     """The newest trade of each symbol: its price and event time.
 
     Newest means greatest timestamp (NULL lowest), then greatest price (NaN
-    highest, NULL lowest): the maximum of the (timestamp, price) pair.
+    highest, NULL lowest).  Both maxima are of plain values, which Spark
+    aggregates by hash; a maximum of pairs would sort every trade.
     """
-    newest = F.max(F.struct(F.col("timestamp"), F.col("price"))).alias("newest")
+    newest = stored(raw_trades.groupBy(F.col("symbol").alias("newest_symbol"))
+                    .agg(F.max("timestamp").alias("latest_timestamp")), "newest_times")
+    same = F.col("symbol").eqNullSafe(F.col("newest_symbol")) & F.col("timestamp").eqNullSafe(F.col("latest_timestamp"))
     return (raw_trades
-            .groupBy("symbol")
-            .agg(newest)
-            .select("symbol",
-                    F.col("newest.price").alias("latest_price"),
-                    F.col("newest.timestamp").alias("latest_timestamp"))
+            .join(newest, same)
+            .groupBy("symbol", "latest_timestamp")
+            .agg(F.max("price").alias("latest_price"))
+            .select("symbol", "latest_price", "latest_timestamp")
             .orderBy(F.asc_nulls_last("symbol")))
 
 

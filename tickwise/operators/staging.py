@@ -16,10 +16,12 @@ from tickwise.functions.schemas import RAW_TRADE_COLUMNS, STAGED_METRIC_COLUMNS
 def clean_trades(raw_trades: DataFrame) -> DataFrame:
     """Valid raw trades: ``price > 0``, ``size > 0`` and a symbol; adds ``trade_value``.
 
-    NaN compares above every number, so a NaN price passes.  Symbols are not
-    trimmed or case-folded, and repeated rows stay.
+    NaN compares above every number, so a NaN price passes.  The test for it
+    is spelled out because Parquet statistics leave NaN out: a plain
+    ``price > 0`` pushed into the scan could skip a row group that holds one.
+    Symbols are not trimmed or case-folded, and repeated rows stay.
     """
-    valid = (F.col("price") > 0) & (F.col("size") > 0) & F.col("symbol").isNotNull()
+    valid = (F.isnan("price") | (F.col("price") > 0)) & (F.col("size") > 0) & F.col("symbol").isNotNull()
     return (raw_trades
             .where(valid)
             .select(*RAW_TRADE_COLUMNS)

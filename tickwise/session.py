@@ -86,6 +86,17 @@ def reliable_checkpoint(frame):
     return frame.checkpoint(eager=True)
 
 
+def stored(frame, name: str):
+    """Write ``frame`` to a new folder below the shared one and read it back.
+
+    Spark then knows the table's size when it plans a join, so it can broadcast
+    a small table and leave the large side where it lies.
+    """
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tickwise/{job}/{uuid.uuid4().hex}"

@@ -21,16 +21,16 @@ from tickwise.functions.schemas import (QUOTE_COLUMNS, QUOTE_MESSAGE_SCHEMA, TRA
                                         TRADE_MESSAGE_SCHEMA)
 from tickwise.functions.timestamps import parse_iso_timestamp
 
-# Spark's JSON reader also turns the quoted strings "NaN" and "Infinity" into
-# doubles; a quoted value is text, so such a value is dropped to NULL.
+# Of the tokens that are no JSON numbers only a bare NaN counts.  Spark's reader
+# also turns infinities and the quoted text "NaN" into doubles; those become NULL.
 _QUOTED_FIELD = r'"{name}"\s*:\s*"'
 
 
 def _number_field(decoded: Column, text: Column, name: str) -> Column:
     value = decoded[name]
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
     quoted = text.rlike(_QUOTED_FIELD.format(name=name))
-    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+    no_number = (F.abs(value) == F.lit(float("inf"))) | (F.isnan(value) & quoted)
+    return F.when(no_number, F.lit(None).cast("double")).otherwise(value)
 
 
 def _decoded(feed: DataFrame, schema) -> DataFrame:

@@ -27,22 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(frame: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores.
-
-    A small table stored as one Parquet row group is read by one task, which
-    leaves the other cores idle while it does per-row work such as JSON
-    decoding.  Such a scan is hashed on ``keys`` (round-robin without keys)
-    over the cores first.  A large
-    table already has far more splits than cores, and is returned untouched,
-    so no shuffle is added where the data is big.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores, *keys)
-
-
 def trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRADE_FEED)
 

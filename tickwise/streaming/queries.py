@@ -9,6 +9,7 @@ named for the batch id and replaced if that batch is run again.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,19 +67,22 @@ def land_raw_quotes(quotes: DataFrame, output: str, checkpoint: str, trigger=Non
     return land_raw(quotes, QUOTE_COLUMNS, output, checkpoint, trigger, "raw_quotes")
 
 
-def revision_writer(output: str):
-    """``foreachBatch`` function writing a batch's changed windows as ``output/batch=N``.
+def revision_writer(output: str, checkpoint: str):
+    """``foreachBatch`` function writing a batch's changed windows below ``output``.
 
-    Empty batches write nothing.  A batch that runs again replaces its own
-    folder, so retries add no rows.
+    Folders are named for the checkpoint and the batch.  A batch that runs
+    again replaces its own folder, so retries add no rows, and a run with a new
+    checkpoint keeps what earlier runs wrote.  Empty batches write nothing.
     """
+    source = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.isEmpty():
                 return
             (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
+             .write.mode("overwrite").parquet(f"{output}/source={source}/batch={batch_id}"))
         finally:
             batch.unpersist()
     return write
@@ -90,9 +94,11 @@ def stream_metric_revisions(trades: DataFrame, output: str, checkpoint: str, tri
                             watermark: str = windows.WATERMARK_DELAY) -> StreamingQuery:
     """Windowed metrics with a watermark; each micro-batch appends its changed windows."""
     metrics = windows.window_metrics(trades, length=length, slide=slide, watermark=watermark)
+    none = trades.sparkSession.createDataFrame([], metrics.schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+    none.write.mode("overwrite").parquet(f"{output}/none")  # readable before any batch, and with an empty topic
     return (metrics.writeStream
             .outputMode("update")
-            .foreachBatch(revision_writer(output))
+            .foreachBatch(revision_writer(output, checkpoint))
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(trigger))
             .queryName("metric_revisions")
@@ -112,6 +118,8 @@ def run_queries(queries: list[StreamingQuery], drain: bool = False,
     With ``drain`` (available-now triggers) wait until all have finished;
     otherwise the run ends as soon as any query stops.  A failure in one
     query stops the others and is raised.  All queries are stopped on exit.
+    After ``timeout_seconds`` an endless run stops, and a drain raises
+    TimeoutError, since its result would lack part of the input.
     """
     started = time.monotonic()
     try:
@@ -124,6 +132,8 @@ def run_queries(queries: list[StreamingQuery], drain: bool = False,
             if not active or (not drain and len(active) < len(queries)):
                 return
             if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
+                if drain:
+                    raise TimeoutError(f"input was left over after {timeout_seconds} seconds")
                 return
             active[0].awaitTermination(poll_seconds)
     finally:
