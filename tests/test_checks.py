@@ -155,6 +155,16 @@ def test_warehouse_roundtrip_replaces_the_stored_table(spark, data_root):
     assert [f.dataType for f in second.schema] == [f.dataType for f in mart.schema]
 
 
+def test_warehouse_roundtrip_keeps_nan(spark, scratch):
+    start = dt.datetime(2024, 1, 1, 10)
+    row = (start, start + dt.timedelta(minutes=1), "A", float("nan"), 1.5, 1.0, 2.0, 3, 2, start)
+    spark.createDataFrame([row], "window_start timestamp, window_end timestamp, symbol string, vwap double, avg_price double, "
+                          "min_price double, max_price double, total_volume bigint, trade_count bigint, processed_at timestamp"
+                          ).write.parquet(f"{scratch}/trade_metric_log.parquet")
+    back = jobs.warehouse_roundtrip(spark, scratch).first()
+    assert math.isnan(back.avg_vwap) and (back.avg_price, back.session_high, back.total_volume) == (1.5, 2.0, 3)
+
+
 def test_backfill_replaces_the_stored_metrics(spark, data_root, scratch):
     from tickwise.operators import windows
     data_dir = str(data_root / "odd")

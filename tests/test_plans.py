@@ -10,7 +10,7 @@ from tickwise.plans import jobs
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 WRITERS = {"backfill_window_metrics", "model_refresh", "gated_refresh", "export_json",
-           "warehouse_roundtrip", "publish_trade_messages"}
+           "warehouse_roundtrip", "publish_trade_messages", "publish_quote_messages"}
 
 
 def _batch_jobs():

@@ -238,3 +238,24 @@ def test_metric_query_reads_the_landed_table_not_the_topic(spark, scratch):
     assert "topic" in raw.lastProgress["sources"][0]["description"]
     assert "raw_trades" in metrics.lastProgress["sources"][0]["description"]
     assert stream_jobs.read_metric_revisions(spark, layout).count() == 3
+
+
+def test_compacted_table_reads_only_newer_change_sets(spark, data_root, scratch):
+    log = spark.read.parquet(str(data_root / "sf0.001" / "trade_metric_log.parquet"))
+    log.write.parquet(f"{scratch}/log")
+    table = f"{scratch}/merged"
+
+    def run(checkpoint):
+        stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/log")
+        queries.run_queries([merge.merge_revisions(stream, table, f"{scratch}/{checkpoint}", DRAIN)], drain=True)
+
+    run("first")
+    merge.compact(spark, table)
+    files = merge.read_merged(spark, table).inputFiles()
+    assert_same_multiset(spark_rows(merge.read_merged(spark, table)), spark_rows(revisions.latest_revisions(log)), "compacted")
+    assert any("/snapshots/version=1/" in f for f in files)
+    newer = log.limit(1).withColumn("processed_at", F.lit("2099-01-01").cast("timestamp"))
+    newer.write.mode("append").parquet(f"{scratch}/log")
+    run("first")
+    assert merge.read_merged(spark, table).where("processed_at > '2098-01-01'").count() == 1
+    assert merge.compact(spark, table).where("processed_at > '2098-01-01'").count() == 1

@@ -9,7 +9,8 @@ could change no open window.
 The running maximum over batches is a prefix scan.  It is computed in two
 levels so that no task holds the whole batch history: a per-day maximum
 scanned over the (few) days, and a running maximum within each day.  The
-per-batch watermarks are then joined back to the rows on ``loaded_at``.
+per-batch watermarks are stored, so that their size is known, and joined back
+to the rows on ``loaded_at``; the rows stay where they lie if the marks are small.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.timestamps import slot_start
+from tickwise.session import stored
 
 
 def _seconds(text: str) -> int:
@@ -49,7 +51,7 @@ def late_trade_report(raw_trades: DataFrame, delay: str = "30 seconds",
     """Raw trades whose last window had already closed when their batch arrived."""
     last_window_end = (slot_start(F.col("timestamp"), _seconds(slide))
                        + F.make_dt_interval(secs=F.lit(_seconds(length))))
-    marks = batch_watermarks(raw_trades, delay)
+    marks = stored(batch_watermarks(raw_trades, delay), "batch_watermarks")
     return (raw_trades.where(F.col("timestamp").isNotNull())
             .join(marks, on="loaded_at", how="inner")
             .where(F.col("watermark").isNotNull() & (F.col("watermark") >= last_window_end))

@@ -11,7 +11,7 @@ history into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.rounding import r4
@@ -50,6 +50,14 @@ def symbol_stats(staged: DataFrame) -> DataFrame:
                  r4(F.stddev_samp("vwap")).alias("stddev_vwap")))
 
 
+def is_outlier(value: str, threshold: float = ANOMALY_THRESHOLD) -> Column:
+    """Whether column ``value`` lies more than ``threshold`` deviations from its symbol's mean VWAP."""
+    exact, mean, deviation = (F.col(name).try_cast(EXACT) for name in (value, "mean_vwap", "stddev_vwap"))
+    beyond = F.coalesce(F.abs(exact - mean) > F.lit(str(threshold)).cast("decimal(6,4)") * deviation,
+                        F.abs(F.col(value) - F.col("mean_vwap")) > F.lit(threshold) * F.col("stddev_vwap"))
+    return (F.col("stddev_vwap") > 0) & beyond
+
+
 def anomaly_scores(staged: DataFrame, stats: DataFrame | None = None,
                    threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score each staged window against its symbol's whole history.
@@ -62,10 +70,7 @@ def anomaly_scores(staged: DataFrame, stats: DataFrame | None = None,
     """
     stats = stored(stats if stats is not None else symbol_stats(staged), "symbol_stats")
     distance = F.abs(F.col("vwap") - F.col("mean_vwap"))
-    vwap, mean, deviation = (F.col(name).try_cast(EXACT) for name in ("vwap", "mean_vwap", "stddev_vwap"))
-    beyond = F.coalesce(F.abs(vwap - mean) > F.lit(str(threshold)).cast("decimal(6,4)") * deviation,
-                        distance > F.lit(threshold) * F.col("stddev_vwap"))
-    flagged = (F.col("stddev_vwap") > 0) & beyond
+    flagged = is_outlier("vwap", threshold)
     return (staged
             .select("window_start", "window_end", "symbol", "vwap")
             .join(stats, on="symbol", how="inner")

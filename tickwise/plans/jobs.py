@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import HOURLY_COLUMNS
-from tickwise.operators import checks, marts, reports, revisions, staging, windows
+from tickwise.operators import checks, market, marts, reports, revisions, staging, windows
 from tickwise.operators.lateness import late_trade_report as _late_trade_report
 from tickwise.plans import layers
 from tickwise.session import reliable_checkpoint, run_folder
@@ -49,6 +49,27 @@ def publish_trade_messages(spark: SparkSession, data_dir: str,
     return sinks.write_messages(encoded, output)
 
 
+def publish_quote_messages(spark: SparkSession, data_dir: str,
+                           output: str | None = None) -> DataFrame:
+    """Decoded quotes encoded as topic messages keyed by symbol, written to a message folder."""
+    output = output or f"{run_folder(spark, 'publish')}/md.quotes.v1"
+    return sinks.write_messages(messages.encode_quote_messages(parse_quotes(spark, data_dir)), output)
+
+
+# Prices ------------------------------------------------------------------------
+
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low, close, VWAP and volume per symbol; messages sent again count once."""
+    return market.daily_bars(messages.parse_trades(market.without_copies(tables.trade_feed(spark, data_dir))))
+
+
+def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trades of each symbol compare with the quotes in force when they happened."""
+    return market.execution_quality(
+        messages.parse_trades(market.without_copies(tables.trade_feed(spark, data_dir))),
+        messages.parse_quotes(market.without_copies(tables.quote_feed(spark, data_dir))))
+
+
 # Window metrics --------------------------------------------------------------
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,13 +351,20 @@ def warehouse_roundtrip(spark: SparkSession, data_dir: str, url: str | None = No
 
     Without ``url`` an embedded in-memory database in this JVM is used, which
     only suits single-machine sessions; clusters pass the URL of a shared
-    database.
+    database.  The embedded one has no NaN, so it keeps measures as text.
     """
-    url = url or derby_memory_url(f"tickwise_{uuid.uuid4().hex[:12]}")
     mart = hourly_performance(spark, data_dir)
-    sinks.write_jdbc_table(mart, url, table)
+    kept = mart
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the URL of a database that every executor can reach")
+        url = derby_memory_url(f"tickwise_{uuid.uuid4().hex[:12]}")
+        kept = mart.select(*(F.col(f.name).cast("string") if f.dataType.typeName() == "double" else f.name
+                             for f in mart.schema.fields))
+    sinks.write_jdbc_table(kept, url, table)
     quoted = ", ".join(f'"{c}"' for c in HOURLY_COLUMNS)
-    bounds = mart.agg(F.min("hour"), F.max("hour")).first()
+    bounds = sinks.read_jdbc_query(
+        spark, url, f'SELECT MIN("hour") AS first_hour, MAX("hour") AS last_hour FROM {table}').first()
     partitions = max(1, spark.sparkContext.defaultParallelism)
     if bounds[0] is None or bounds[0] == bounds[1]:
         partitions = 1
