@@ -202,4 +202,6 @@ def read_token_files(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
                             names=[id_column, "start", "ids"])
                         start += int(lengths.sum())
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, f"{id_column} long, start long, ids binary")
+    # A row here is a whole file: with a stated number Spark doesn't merge these short partitions into one task.
+    apart = files.select("path", "start").repartition(max(1, files.count()))
+    return apart.mapInArrow(read, f"{id_column} long, start long, ids binary")
