@@ -13,6 +13,7 @@ import pytest
 from tickwise.llm import (chat_format, language_id, lattice_score, license_scan, mixing, pieces, pivot_index, shingle_join,
                           token_files, vector_groups)
 from tickwise.llm.components import connected_components
+from tickwise.llm.words import SpanCodes, word_hashes, word_spans
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("na", "so", "ve", "du", "pi", "xo")]
 SCHEMA = "doc_id long, text string, source string, lang string, id string, size string, label string"
@@ -224,3 +225,13 @@ def test_chat_texts_come_back(spark):
     assert chat_format.canonical_turns('{"instruction": "a", "output": "b"}') == [("user", "a"), ("assistant", "b")]
     assert chat_format.canonical_turns('{"conversations": [{"from": "human", "value": "hi"}]}') == [("user", "hi")]
     assert chat_format.canonical_turns('{"other": 1}') is None and chat_format.canonical_turns("{") is None
+
+
+def test_kept_span_codes_equal_fresh_ones():
+    codes = SpanCodes(lambda spans: [np.frombuffer(span.encode(), np.uint8) for span in spans], most=3)
+    for text in (b"a bb a", b"ccc bb", b"dd e f g", b"a g ccc", b""):
+        data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+        starts, ends, _ = word_spans(data, offsets)
+        ids, before = codes(data, starts, ends, word_hashes(data, starts, ends, fold_case=False))
+        assert ids.astype(np.uint8).tobytes() == text.replace(b" ", b"")
+        assert before.tolist() == [0, *np.cumsum(ends - starts)]

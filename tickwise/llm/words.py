@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _IS_WORD = np.ones(256, bool)
@@ -101,27 +101,41 @@ class SpanCodes:
     """Token ids of texts cut into spans, where each distinct span is encoded once.
 
     ``encode`` maps a list of strings to a list of id arrays.  What it returned
-    is kept for later texts, up to ``most`` spans at a time.
+    is kept for later texts, up to ``most`` spans at a time, in flat arrays
+    ordered by the hash of the span.
     """
 
     def __init__(self, encode, most: int = 800_000):
-        self.encode, self.most, self.known = encode, most, {}
+        self.encode, self.most = encode, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.names, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.firsts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, names: np.ndarray, places: np.ndarray, spans: list[str]) -> None:
+        """Encode ``spans`` and keep them under ``names`` at ``places`` of the ordered names."""
+        ids = [np.asarray(found, np.int32) for found in self.encode(spans)]
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
+        firsts = len(self.flat) + np.cumsum(lengths, dtype=np.int64) - lengths
+        self.names = np.insert(self.names, places, names)
+        self.firsts, self.lengths = np.insert(self.firsts, places, firsts), np.insert(self.lengths, places, lengths)
+        self.flat = np.concatenate([self.flat, *ids])
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and for each span the number of ids before it (plus the total)."""
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        names = distinct.tolist()
-        if len(self.known) > self.most:
-            self.known = {}
-        fresh = [k for k, name in enumerate(names) if name not in self.known]
-        raw = data.tobytes()
-        spans = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist())]
-        for k, ids in zip(fresh, self.encode(spans) if spans else []):
-            self.known[names[k]] = np.asarray(ids, np.int32).tobytes()
-        codes = [self.known[name] for name in names]
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        flat, firsts = np.frombuffer(b"".join(codes), np.int32), np.cumsum(lengths) - lengths
-        return gather(flat, firsts[place], lengths[place])
+        if len(self.names) > self.most:
+            self._forget()
+        at = np.searchsorted(self.names, distinct)
+        fresh = np.flatnonzero(np.append(self.names, np.uint64(0))[at] != distinct) if len(self.names) else np.arange(len(distinct))
+        if len(fresh):
+            raw = data.tobytes()
+            cuts = zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist())
+            self._learn(distinct[fresh], at[fresh], [raw[a:b].decode("utf-8", "replace") for a, b in cuts])
+            at = np.searchsorted(self.names, distinct)
+        at = at[place]
+        return gather(self.flat, self.firsts[at], self.lengths[at])
 
 
 def gather(flat: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
