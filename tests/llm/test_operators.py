@@ -214,6 +214,30 @@ def test_license_alignment(spark):
     assert found == {0: "Apache-2.0", 1: None, 2: None, 3: None, 4: "MIT"}
 
 
+def licenses_in(spark, texts):
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [sorted(found["license"] for found in row["found"]) for row in sorted(rows)]
+
+
+def test_licenses_with_nearly_the_same_notice(spark):
+    header = ("you can redistribute it and/or modify it under the terms of the GNU{} General Public License as published by the Free"
+              " Software Foundation; either version {} of the License, or (at your option) any later version.")
+    clauses = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+               " conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and"
+               " the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+               " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    neither = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+               " derived from this software without specific prior written permission. ")
+    disclaimer = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    expected = {
+        header.format("", 2): "GPL-2.0", header.format("", 3): "GPL-3.0", header.format(" Lesser", 3): "LGPL-3.0",
+        header.format(" Lesser", 2.1): "LGPL-2.1", header.format(" Affero", 3): "AGPL-3.0", header.format("", 4): None,
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY-SA 2.5.": "CC-BY-SA-2.5", "Licensed under CC BY-SA 2.7.": None,
+        clauses + disclaimer: "BSD-2-Clause", clauses + neither + disclaimer: "BSD-3-Clause", clauses[:150]: "BSD",
+        "Licensed under the Educational Community License, Version 2.0": None}
+    assert licenses_in(spark, list(expected)) == [[name] if name else [] for name in expected.values()]
+
+
 def test_chat_texts_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\/s> <|end|> <\\\\|role|>", None, "", "plain"]
     rows = [(1, k, ["user", "assistant", None][k % 3], text) for k, text in enumerate(texts)]
