@@ -19,8 +19,11 @@ MIX_SHARE = 0.9
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language, and fill in the language where it is missing."""
-    labelled = language_id.label_languages(docs, language_id.train_network(docs), columns=docs.columns)
+    """Drop documents without any letter, and fill in the language where it is missing, if any labels tell what languages look like."""
+    network = language_id.train_network(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language_id.label_languages(docs, network, columns=docs.columns)
     language = F.coalesce("lang", "lang_pred").alias("lang")
     return labelled.where(F.col("lang_pred") != language_id.UNKNOWN).select(*(language if c == "lang" else F.col(c) for c in docs.columns))
 
