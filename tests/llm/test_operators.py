@@ -214,8 +214,8 @@ def test_license_alignment(spark):
     assert found == {0: "Apache-2.0", 1: None, 2: None, 3: None, 4: "MIT"}
 
 
-def licenses_in(spark, texts):
-    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+def licenses_in(spark, texts, notices=None):
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices).collect()
     return [sorted(found["license"] for found in row["found"]) for row in sorted(rows)]
 
 
@@ -238,6 +238,12 @@ def test_licenses_with_nearly_the_same_notice(spark):
     assert licenses_in(spark, list(expected)) == [[name] if name else [] for name in expected.values()]
 
 
+def test_a_notice_inside_another_does_not_hide_a_later_one(spark):
+    notices = {"short": ["free to use by all people"], "long": ["free to use by all people today"]}
+    assert licenses_in(spark, ["Free to use by all people today. " + "x " * 20 + "Free to use by all people."], notices) == [["long", "short"]]
+    assert licenses_in(spark, ["Licensed under CC BY-NC 4.0. Text. Licensed under CC BY 4.0."]) == [["CC-BY-4.0", "CC-BY-NC-4.0"]]
+
+
 def test_chat_texts_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\/s> <|end|> <\\\\|role|>", None, "", "plain"]
     rows = [(1, k, ["user", "assistant", None][k % 3], text) for k, text in enumerate(texts)]

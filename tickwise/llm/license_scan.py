@@ -171,10 +171,7 @@ def _apart(passages: set[tuple]) -> list[tuple]:
 
 def _best(passages: set[tuple]) -> list[tuple[str, float, int]]:
     """(license, coverage, first word) of each license's best passage, best license first."""
-    firsts: dict[str, tuple] = {}
-    for passage in sorted(passages, key=lambda p: (-p[0] / p[3], -p[3], p[1])):
-        firsts.setdefault(passage[4], passage)
-    ranked = sorted((-matched / length, -length, name, first) for matched, first, _, length, name in _apart(set(firsts.values())))
+    ranked = sorted((-matched / length, -length, name, first) for matched, first, _, length, name in _apart(passages))
     best: dict[str, tuple[str, float, int]] = {}
     for coverage, _, name, first in ranked:
         best.setdefault(name, (name, -coverage, first))
