@@ -257,6 +257,18 @@ def test_chat_texts_come_back(spark):
     assert chat_format.canonical_turns('{"other": 1}') is None and chat_format.canonical_turns("{") is None
 
 
+def test_chat_records_with_metadata_and_missing_fields():
+    for record, turns in [  # made-up turns
+            ('{"id": 1, "conversations": [{"from": "human", "value": "hi", "time": 3}]}', [("user", "hi")]),
+            ('{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant"}, {"content": "a"}]}', [("user", "hi"), ("assistant", ""), ("", "a")]),
+            ('{"prompt": "hi", "messages": [{"role": "user", "content": "hi"}]}', [("user", "hi")]),
+            ('{"system": "s", "conversations": [{"from": "gpt", "value": "a"}]}', [("system", "s"), ("assistant", "a")]),
+            ('{"system": "s", "instruction": "a", "output": "b", "id": 2}', [("system", "s"), ("user", "a"), ("assistant", "b")]),
+            ('{"question": "a", "score": 0.5}', [("user", "a"), ("assistant", "")]),
+            ('{"system": "s"}', None), ('{"messages": ["a", {"role": "user"}]}', None), ('[{"prompt": "a"}]', None)]:
+        assert chat_format.canonical_turns(record) == turns
+
+
 def test_kept_span_codes_equal_fresh_ones():
     codes = SpanCodes(lambda spans: [np.frombuffer(span.encode(), np.uint8) for span in spans], most=3)
     for text in (b"a bb a", b"ccc bb", b"dd e f g", b"a g ccc", b""):

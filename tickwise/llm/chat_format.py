@@ -1,7 +1,8 @@
 """Chat records of any known layout as one marked-up text with a loss mask.
 
-A record's layout shows in its nested field paths.  Their fingerprint selects
-a declared mapping, which names where the turns, roles and texts lie.  Control
+A record's layout shows in its nested field paths.  The fingerprint of those
+that any layout declares selects a mapping, which names where the turns, roles
+and texts lie; other fields are metadata.  Control
 strings inside a text get a backslash after their first character, and one
 more if they have some already, so the mark-up can always be read back.
 """
@@ -23,6 +24,7 @@ CONTROL_STRINGS = [ROLE, TEXT, END, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>
                    "<|im_start|>", "<|im_end|>", "<|startoftext|>", "<|endoftext|>"]
 
 # Layouts: a list of turns with the names of its role and text fields, or single fields in order with their roles.
+# Each may have a system text beside it, which comes first.
 LAYOUTS = [
     {"turns": "messages", "role": "role", "text": "content"},
     {"turns": "conversations", "role": "from", "text": "value"},
@@ -30,9 +32,9 @@ LAYOUTS = [
     {"fields": {"prompt": "user", "response": "assistant"}},
     {"fields": {"instruction": "user", "output": "assistant"}},
     {"fields": {"instruction": "user", "input": "user", "output": "assistant"}},
-    {"fields": {"system": "system", "instruction": "user", "output": "assistant"}},
     {"fields": {"question": "user", "answer": "assistant"}},
 ]
+SYSTEM = "system"
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 _PLAIN = re.compile("|".join(rf"{re.escape(s[0])}\\*{re.escape(s[1:])}" for s in CONTROL_STRINGS))
@@ -67,24 +69,46 @@ def _layout_paths(layout: dict) -> set[str]:
     return {f".{name}" for name in layout["fields"]}
 
 
-MAPPINGS = {fingerprint(_layout_paths(layout)): layout for layout in LAYOUTS}
+DECLARED = {f".{SYSTEM}"}.union(*map(_layout_paths, LAYOUTS))
+MAPPINGS: dict[int, dict | None] = {}  # by fingerprint, filled as records come
+
+
+def _find_layout(paths: set[str]) -> dict | None:
+    """A list of turns with any of its fields, or else the smallest layout that has all single fields."""
+    for layout in LAYOUTS:
+        if "turns" in layout and paths & _layout_paths(layout):
+            return layout
+    single = paths - {f".{SYSTEM}"}
+    fitting = [layout for layout in LAYOUTS if "fields" in layout and single and single <= _layout_paths(layout)]
+    return min(fitting, key=lambda layout: len(layout["fields"]), default=None)
+
+
+def _plain(value) -> str:
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value)
 
 
 def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
-    """(role, text) turns of a JSON record; None if no mapping has its fingerprint.  Null roles and texts are empty."""
+    """(role, text) turns of a JSON record; None if no layout fits it.  Missing or null roles and texts are empty."""
     try:
         value = json.loads(record or "null")
     except ValueError:
         return None
-    layout = MAPPINGS.get(fingerprint(field_paths(value)))
+    paths = field_paths(value) & DECLARED
+    name = fingerprint(paths)
+    if name not in MAPPINGS:
+        MAPPINGS[name] = _find_layout(paths)
+    layout = MAPPINGS[name]
     if layout is None:
         return None
+    turns = [(SYSTEM, value[SYSTEM])] if SYSTEM in value else []
     if "turns" in layout:
-        turns = [(turn[layout["role"]], turn[layout["text"]]) for turn in value[layout["turns"]]]
+        listed = value.get(layout["turns"])
+        if not isinstance(listed, list) or not all(isinstance(turn, dict) for turn in listed):
+            return None
+        turns += [(turn.get(layout["role"]), turn.get(layout["text"])) for turn in listed]
     else:
-        turns = [(role, value[name]) for name, role in layout["fields"].items()]
-    return [(ROLE_NAMES.get(role, role or ""), text if isinstance(text, str) else "" if text is None else json.dumps(text))
-            for role, text in turns]
+        turns += [(role, value.get(field)) for field, role in layout["fields"].items()]
+    return [(ROLE_NAMES.get(_plain(role), _plain(role)), _plain(text)) for role, text in turns]
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[int], list[int]]:
