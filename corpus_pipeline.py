@@ -29,9 +29,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows with the same id stay or go together."""
-    copies = store(shingle_join.similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct(), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, or any of its text if no row has an id."""
+    rows = store(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_rows")  # ids may repeat or be missing
+    groups = shingle_join.similar_documents(rows, id_column="row_number").select("row_number", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("place"), "row_number")
+    first = groups.join(rows.select("row_number", order.alias("order")), "row_number").groupBy("component_id").agg(F.min("order").alias("first"))
+    kept = store(first.select("first.row_number"), "kept_rows")
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

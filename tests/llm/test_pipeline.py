@@ -10,3 +10,12 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(k, text, None, "a") for k, text in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert sorted((row["doc_id"], row["lang"]) for row in kept.collect()) == [(0, None), (4, None)]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = "kana loso mive rudu tepi kaxo lona", "mina ruso teve kadu lopi mixo runa"
+    rows = [(1, text), (1, text), (2, text.upper()), (None, text), (None, other), (None, other), (3, "te"), (4, "te ka")]
+    docs = spark.createDataFrame([(*row, "xx", "a") for row in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert {(row["doc_id"], row["text"]) for row in kept.collect()} == {(1, text), (None, other), (3, "te"), (4, "te ka")}
+    assert kept.count() == 4 and kept.columns == docs.columns
