@@ -134,6 +134,16 @@ def test_token_files_round_trip(rows, documents, nothing, scratch):
     assert token_files.read_token_files(token_files.write_token_files(nothing, scratch, path, 1)).count() == 0
 
 
+def test_case_counts_where_marks_join_letters():
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    for text in ("J\u030c H\u0331a Kana", "j\u030c h\u0331a kana", "J\u030c, H\u0331a. \u00c9t\u00e9"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert encoder(data, np.array([0, len(data)]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_lattice_sums_all_segmentations():
     lattice, weights = lattice_score.Lattice([b" ", b"a", b"b", b"ab", b" a"]), np.log([0.3, 0.2, 0.2, 0.2, 0.1])
     score, usage = lattice.score([b"ab", b"b"], weights, np.array([1, 2]))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import store
-from tickwise.llm.words import SpanCodes, text_slices, word_hashes, word_spans
+from tickwise.llm.words import SpanCodes, gather, span_hashes, text_slices, word_hashes, word_spans
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -129,7 +129,12 @@ class WordEncoder:
         stops = stops[~np.isin(stops, offsets)]
         starts, ends = np.sort(np.concatenate([starts, stops])), np.sort(np.concatenate([ends, stops]))
         fold = self.lower_cases and b"<|" not in data.tobytes()  # special tokens count only as written
-        ids, before = self.codes(data, starts, ends, word_hashes(data, starts, ends, fold_case=fold))
+        hashes = word_hashes(data, starts, ends, fold_case=fold)
+        wide = np.unique(np.searchsorted(starts, np.flatnonzero(data > 127), "right") - 1) if fold else []
+        if len(wide):  # the tokenizer joins letters and marks before it lower-cases, so case can matter here
+            lengths = (ends - starts)[wide]
+            hashes[wide] = span_hashes(gather(data, starts[wide], lengths)[0], lengths, fold_case=False)
+        ids, before = self.codes(data, starts, ends, hashes)
         return ids, before[np.searchsorted(starts, offsets)]
 
 
