@@ -15,7 +15,8 @@ from tickwise.llm import language_id, mixing, pieces, shingle_join
 from tickwise.llm.storage import store
 
 MIX_WEIGHTS = [5, 2, 1]
-MIX_SHARE = 0.9
+MIX_SHARE = 1.5
+MOST_REPEATS = 2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep nine tenths of all words, shared out by source weight; no document is repeated."""
-    plan = mixing.plan_mix(docs, MIX_WEIGHTS, share=MIX_SHARE, most_repeats=1)
-    return mixing.take_mix(docs, plan).where("repeats > 0").select("row.*")
+    """Take one and a half times all words, shared out by source weight; a document taken twice makes two rows."""
+    plan = mixing.plan_mix(docs, MIX_WEIGHTS, share=MIX_SHARE, most_repeats=MOST_REPEATS)
+    taken = mixing.take_mix(docs, plan).where("repeats > 0")
+    return taken.withColumn("turn", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

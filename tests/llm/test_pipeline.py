@@ -19,3 +19,9 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert {(row["doc_id"], row["text"]) for row in kept.collect()} == {(1, text), (None, other), (3, "te"), (4, "te ka")}
     assert kept.count() == 4 and kept.columns == docs.columns
+
+
+def test_mix_repeats_documents_of_heavy_sources(spark):
+    docs = spark.createDataFrame([(k, "kana loso", "xx", "abc"[k % 3]) for k in range(300)], SCHEMA)
+    taken = corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()
+    assert {row["source"]: row["count"] for row in taken} == {"a": 200, "b": 167, "c": 83}
