@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import language_id, lattice_score, license_scan, mixing, pieces, pivot_index, shingle_join, token_files, vector_groups
+from tickwise.llm import (fill_middle, language_id, lattice_score, lexical_search, license_scan, mixing, pieces, pivot_index, shingle_join,
+                          token_files, vector_groups)
 from tickwise.llm.storage import new_folder
 
 
@@ -74,3 +75,16 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document."""
     return license_scan.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that."""
+    moved = fill_middle.move_middles(read(spark, data_dir, "documents"), seed=7)
+    back = fill_middle.restore_texts(moved.withColumn("output_sha256", F.sha2("output", 256)))
+    return back.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2("text", 256).alias("restored_sha256"))
