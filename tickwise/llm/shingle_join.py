@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
+from tickwise.llm.groups import group_starts, link_batch, placed_by_group, reach, whole_groups
 from tickwise.llm.storage import in_blocks, store
 from tickwise.llm.words import mix, shingle_sets, text_slices, word_hashes, word_spans
 
@@ -114,64 +115,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["id", "n_shingles", "total", "parity", "keys", "sketch"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Table]:
-    """Runs of whole groups from a partition sorted by its first ``width`` columns."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        change = _changes(batch, width)
-        if held:
-            joined = pa.Table.from_batches([held[-1].slice(held[-1].num_rows - 1), batch.slice(0, 1)]).combine_chunks()
-            if len(_changes(joined.to_batches()[0], width)) > 1:
-                yield pa.Table.from_batches(held)
-                held = []
-        if len(change) > 1:
-            last = int(change[-1])
-            yield pa.Table.from_batches([*held, batch.slice(0, last)])
-            held = [batch.slice(last)]
-        else:
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _changes(batch: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    """First row of each group."""
-    fresh = np.zeros(batch.num_rows, bool)
-    fresh[:1] = True
-    for k in range(width):
-        values = batch.column(k).to_numpy(zero_copy_only=False) if isinstance(batch, pa.RecordBatch) else batch.column(k).to_numpy()
-        fresh[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(fresh)
-
-
-def _reach(count: int, near) -> Iterator[tuple[int, np.ndarray]]:
-    """Walk a group's links: yield (member, members newly reached from it) until all are seen.
-
-    ``near(member, others)`` tells which of ``others`` are linked with ``member``.
-    """
-    unseen = np.arange(count)
-    while len(unseen):
-        queue, unseen = [unseen[0]], unseen[1:]
-        while queue and len(unseen):
-            member = queue.pop()
-            linked = near(member, unseen)
-            if linked.any():
-                reached, unseen = unseen[linked], unseen[~linked]
-                yield member, reached
-                queue.extend(reached.tolist())
-
-
-def _links(edges: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    joined = [np.concatenate([e[k] for e in edges]) if edges else np.zeros(0, np.int64) for k in (0, 1)]
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in joined], names=["a", "b"])
-
-
 def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by (key, low, high) to a spanning set of the pairs whose sketches allow a link."""
-    for table in _groups(batches, 3):
-        starts = _changes(table, 3)
+    for table in whole_groups(batches, 3):
+        starts = group_starts(table, 3)
         ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
         sketches = table.column("sketch").to_pylist()
         edges = []
@@ -185,15 +132,15 @@ def _possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 apart = np.bitwise_count(bits[others] ^ bits[member]).sum(1, dtype=np.int64)
                 return apart * 9 <= count[others] + count[member]
 
-            edges += [(np.full(len(reached), group[member]), group[reached]) for member, reached in _reach(end - start, near)]
-        yield _links(edges)
+            edges += [(np.full(len(reached), group[member]), group[reached]) for member, reached in reach(end - start, near)]
+        yield link_batch(edges)
 
 
 def _true_links(percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From (family, low, high, id, set) rows to a spanning set of the real links."""
-        for table in _groups(batches, 3):
-            starts = _changes(table, 3)
+        for table in whole_groups(batches, 3):
+            starts = group_starts(table, 3)
             ids, packed = table.column("id").to_numpy(), table.column("shingles").to_pylist()
             edges = []
             for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
@@ -213,8 +160,8 @@ def _true_links(percent: int):
                     held[own] = 0
                     return 100 * common >= percent * (count[others] + count[member] - common)
 
-                edges += [(np.full(len(reached), group[member]), group[reached]) for member, reached in _reach(end - start, near)]
-            yield _links(edges)
+                edges += [(np.full(len(reached), group[member]), group[reached]) for member, reached in reach(end - start, near)]
+            yield link_batch(edges)
 
     return links
 
@@ -228,12 +175,6 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["family", "family_size", "id", "shingles"])
 
 
-def _flat(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Rows placed and sorted by group key, so that one task sees each group as a run."""
-    flat = rows.select(key, F.col("block_pair.low").alias("low"), F.col("block_pair.high").alias("high"), *columns)
-    return flat.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
-
-
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (doc_id, n_shingles, component_id) for every row of ``documents``.
 
@@ -252,7 +193,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     met = (first.select("id", F.explode(F.array_distinct("keys")).alias("key"))
            .withColumn("met", F.count("*").over(Window.partitionBy("key"))).where("met > 1"))
     met = in_blocks(met, "key", "met", "id", BLOCK_ROWS).join(first.select("id", "n_shingles", "sketch"), "id")
-    possible = _flat(met, "key", "id", "n_shingles", "sketch").mapInArrow(_possible_links, "a long, b long")
+    possible = placed_by_group(met, "key", "id", "n_shingles", "sketch").mapInArrow(_possible_links, "a long, b long")
     families = connected_components(possible)
 
     sized = families.join(families.groupBy("component").agg(F.count("*").alias("family_size")), "component")
@@ -260,7 +201,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     members = (texts.join(sized, "id").select("family", "family_size", "id", "text")
                .mapInArrow(_packed_sets, "family long, family_size long, id long, shingles binary"))
     members = in_blocks(members, "family", "family_size", "id", BLOCK_ROWS // 4)
-    links = _flat(members, "family", "id", "shingles").mapInArrow(_true_links(80), "a long, b long")
+    links = placed_by_group(members, "family", "id", "shingles").mapInArrow(_true_links(80), "a long, b long")
     joined = store(connected_components(links), "components")
 
     linked = classes.join(joined, classes["first_id"] == joined["node"], "left").select(
