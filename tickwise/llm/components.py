@@ -9,9 +9,13 @@ from tickwise.llm.storage import store
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the smallest of ``a`` and all its partners added as ``root``."""
-    roots = pairs.groupBy("a").agg(F.min("b").alias("root")).select(
-        F.col("a").alias("hub"), F.least("a", "root").alias("root"))
+    """Pairs (a, b) with the smallest of ``a`` and all its partners added as ``root``.
+
+    The roots are stored first: Spark splits a hub's many pairs over tasks only
+    if no aggregate stands between the shuffle and the join.
+    """
+    roots = store(pairs.groupBy("a").agg(F.min("b").alias("root")).select(
+        F.col("a").alias("hub"), F.least("a", "root").alias("root")), "roots")
     return pairs.join(roots, pairs["a"] == roots["hub"]).drop("hub")
 
 

@@ -39,7 +39,7 @@ MOST_MOVE = 2  # characters in one step
 READ_CHARS = 2  # a slot keeps a hash of this many characters from the walk's place on
 BANDS, BAND_SLOTS = 32, 8
 BLOCK_ROWS = 2048
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 _THROW_ROWS = 1021
 _THROWS = (mix(np.arange(_THROW_ROWS * WALKS * 256, dtype=np.uint64)) % np.uint64(MOST_MOVE + 1)).astype(np.int64).reshape(_THROW_ROWS, -1)
@@ -103,13 +103,13 @@ def fingerprint_texts(rows: DataFrame, columns: list[str] = ("text",)) -> DataFr
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.concat_arrays([column.cast(pa.large_string()) for column in batch.columns[1:]])
-            made = [fingerprints(data, offsets) for _, _, data, offsets in text_slices(texts, SLICE_BYTES)]
-            flat = pa.py_buffer(np.concatenate([np.zeros((0, SLOTS), np.uint8), *made]))
-            plain = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SLOTS), len(texts), [None, flat]).cast(pa.binary())
-            found = pc.if_else(texts.is_valid(), plain, None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(found.slice(k * batch.num_rows, batch.num_rows) for k in range(len(columns)))],
-                                             names=batch.schema.names)
+            found = [batch.column(0)]
+            for texts in batch.columns[1:]:
+                made = [fingerprints(data, offsets) for _, _, data, offsets in text_slices(texts, SLICE_BYTES)]
+                flat = pa.py_buffer(np.concatenate([np.zeros((0, SLOTS), np.uint8), *made]))
+                plain = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SLOTS), len(texts), [None, flat]).cast(pa.binary())
+                found.append(pc.if_else(texts.is_valid(), plain, None))
+            yield pa.RecordBatch.from_arrays(found, names=batch.schema.names)
 
     others = [name for name in rows.columns if name not in columns]
     given = rows.select(F.struct(*others).alias("carried"), *(F.col(name).alias(f"text_{k}") for k, name in enumerate(columns)))

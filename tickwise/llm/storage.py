@@ -2,15 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pandas as pd
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tickwise.session import run_folder
 
+_passing: list[list[str]] = []
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run below the shared folder that ``spark.checkpoint.dir`` names."""
-    return run_folder(spark, f"llm/{name}")
+    path = run_folder(spark, f"llm/{name}")
+    for folders in _passing:
+        folders.append(path)
+    return path
+
+
+@contextmanager
+def passing_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete, once the block is done, every folder that was made in it."""
+    folders: list[str] = []
+    _passing.append(folders)
+    try:
+        yield
+    finally:
+        _passing.remove(folders)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def store(frame: DataFrame, name: str) -> DataFrame:
@@ -24,6 +51,47 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+PART_BITS = 33  # Spark numbers rows as partition number << 33 | place in the partition
+
+
+def store_numbered(frame: DataFrame, name: str) -> DataFrame:
+    """Store ``frame`` as (number, row): each row as a struct, with a number of its own."""
+    return store(frame.select(F.monotonically_increasing_id().alias("number"), F.struct(*(f"`{c}`" for c in frame.columns)).alias("row")), name)
+
+
+def among(numbers: DataFrame, name: str) -> Column:
+    """A test whether a row of ``store_numbered`` has one of ``numbers``, a table with that one column.
+
+    The numbers are stored by partition, and a task reads those of its own
+    partitions only.  So the rows stay where they lie, however many numbers there are.
+    """
+    path = new_folder(numbers.sparkSession, name)
+    part = F.shiftright("number", PART_BITS).alias("part")
+    numbers.select("number", part).repartition("part").write.partitionBy("part").parquet(path)
+
+    def of_part(part: int) -> np.ndarray:
+        files, folder = pyarrow.fs.FileSystem.from_uri(f"{path}/part={part}")
+        if files.get_file_info(folder).type == pyarrow.fs.FileType.NotFound:
+            return np.zeros(0, np.int64)
+        found = files.get_file_info(pyarrow.fs.FileSelector(folder))
+        return np.concatenate([pq.ParquetFile(files.open_input_file(file.path)).read(["number"])["number"].to_numpy()
+                               for file in found if file.path.endswith(".parquet")])
+
+    @F.pandas_udf(BooleanType())
+    def kept(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known, own = -1, np.zeros(0, np.int64)
+        for batch in batches:
+            values = batch.to_numpy()
+            result = np.zeros(len(values), bool)
+            for part in np.unique(values >> PART_BITS).tolist():
+                if part != known:
+                    known, own = part, of_part(part)
+                result |= np.isin(values, own)
+            yield pd.Series(result)
+
+    return kept("number")
+
+
 def in_blocks(rows: DataFrame, group: str, size: str, member: str, most: int) -> DataFrame:
     """Split groups of over ``most`` rows so that any two rows of a group still meet.
 
