@@ -43,5 +43,10 @@ def test_tokens_that_are_no_numbers(spark, token, price):
     assert parse_trades(feed).first()["price"] == price
 
 
-def test_a_stale_table_fails_the_monitor_run(data_root):
-    assert main(["run", "gated_refresh", str(data_root / "sf0.001")]) == 1
+def test_a_stale_table_fails_the_monitor_run(spark, data_root, scratch, capsys):
+    assert main(["run", "gated_refresh", str(data_root / "sf0.001"), "--output", f"{scratch}/report"]) == 1
+    report = {row["check_name"]: row for row in spark.read.parquet(f"{scratch}/report").collect()}
+    failed = sorted(name for name, row in report.items() if not row["passed"])
+    assert set(report) == {"row_count", "freshness", "metric_nulls"} and "freshness" in failed
+    said = capsys.readouterr().err
+    assert all(name in said for name in failed) and not any(row["refreshed"] for row in report.values())

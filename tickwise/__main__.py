@@ -7,7 +7,8 @@
 
 ``run`` writes the job's whole result with the chosen format when
 ``--output`` is given (executors write in parallel), otherwise shows the
-first rows.  ``stream`` runs raw trade landing and window-metric revisions
+first rows.  A monitor run whose checks fail delivers its report and then ends
+with 1, naming them.  ``stream`` runs raw trade landing and window-metric revisions
 until either stops.
 """
 
@@ -75,16 +76,18 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job}; see 'python -m tickwise list'")
         job = available[args.job]
         options = job_options(job, args.target)
+        failure = None
         try:
             result = job(spark, args.data_dir, **options)
-        except CheckFailed as failure:
-            print(failure, file=sys.stderr)
-            return 1
+        except CheckFailed as error:  # its report is delivered first
+            failure, result = error, error.report
         if args.output:
             result.write.mode("errorifexists").format(args.format).save(args.output)
         else:
             result.show(args.show, truncate=False)
-        return 0
+        if failure:
+            print(failure, file=sys.stderr)
+        return 1 if failure else 0
 
     from tickwise.sources import topics
     from tickwise.streaming import jobs as stream_jobs
