@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import HOURLY_COLUMNS
 from tickwise.operators import checks, market, marts, reports, revisions, staging, windows
 from tickwise.operators.lateness import late_trade_report as _late_trade_report
-from tickwise.plans import layers
+from tickwise.plans import lasting, layers
 from tickwise.session import reliable_checkpoint, run_folder
 from tickwise.sources import messages, sinks, tables
 
@@ -320,6 +320,14 @@ def model_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = No
                                 tables.trade_metric_log(spark, data_dir), warehouse)
 
 
+def lasting_models(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish staging views and marts under lasting names; count each relation's rows from another session."""
+    warehouse = warehouse or run_folder(spark, "catalog")
+    lasting.publish_models(spark, tables.table_path(data_dir, tables.LANDED_TRADES),
+                           tables.table_path(data_dir, tables.TRADE_METRIC_LOG), warehouse)
+    return lasting.relation_counts(spark.newSession(), warehouse)
+
+
 def gated_refresh(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None,
                   raise_on_failure: bool = False) -> DataFrame:
     """Monitor run: three checks, then a refresh only if all pass.

@@ -33,8 +33,8 @@ def _number_field(decoded: Column, text: Column, name: str) -> Column:
     return F.when(no_number, F.lit(None).cast("double")).otherwise(value)
 
 
-def _decoded(feed: DataFrame, schema) -> DataFrame:
-    """One struct column ``_d`` with the decoded fields, plus the text ``_text``.
+def _decoded(feed: DataFrame, schema, *kept: Column) -> DataFrame:
+    """One struct column ``_d`` with the decoded fields, plus the text ``_text`` and the columns ``kept``.
 
     The decode sits under a one-row ``inline``.  Without it, Catalyst would
     rewrite a later filter on a decoded field (such as the window's
@@ -44,22 +44,25 @@ def _decoded(feed: DataFrame, schema) -> DataFrame:
     """
     text = F.col("value").cast("string")
     decoded = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return feed.select(F.inline(F.array(F.struct(text.alias("_text"), decoded.alias("_d")))))
+    return feed.select(F.inline(F.array(F.struct(text.alias("_text"), decoded.alias("_d"), *kept))))
 
 
-def parse_trades(feed: DataFrame) -> DataFrame:
+def parse_trades(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Decode trade messages into typed trades plus ``trade_value``.
 
     ``trade_value = price * size``, unrounded, NULL if either is NULL.
+    ``with_arrival`` adds the envelope's time as ``arrived_at``.
     """
-    return (_decoded(feed, TRADE_MESSAGE_SCHEMA)
+    arrival = [F.col("timestamp").alias("arrived_at")] if with_arrival else []
+    return (_decoded(feed, TRADE_MESSAGE_SCHEMA, *arrival)
             .select(
                 F.col("_d.symbol").alias("symbol"),
                 _number_field(F.col("_d"), F.col("_text"), "price").alias("price"),
                 F.col("_d.size").alias("size"),
                 F.col("_d.exchange").alias("exchange"),
                 parse_iso_timestamp(F.col("_d.timestamp")).alias("timestamp"),
-                parse_iso_timestamp(F.col("_d.ingested_at")).alias("ingested_at"))
+                parse_iso_timestamp(F.col("_d.ingested_at")).alias("ingested_at"),
+                *(["arrived_at"] if with_arrival else []))
             .withColumn("trade_value", F.col("price") * F.col("size")))
 
 
