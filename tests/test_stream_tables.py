@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.windows import window_metrics
 from tickwise.sources import topics
-from tickwise.sources.messages import parse_trades
-from tickwise.streaming import late, unique
+from tickwise.sources.messages import arrival, parse_quotes, parse_trades
+from tickwise.streaming import bursts, late, quoted, unique
 
 DRAIN = {"trigger": "available-now", "drain": True}
 HALF_MINUTE = timedelta(seconds=30)
@@ -45,7 +45,7 @@ def test_each_trade_lands_once(spark, data_root, scratch, pieces):
             kept.append((key, value, when))
         last[message] = when
     assert len(kept) < len(rows)
-    expected = parse_trades(spark.createDataFrame(kept, "key binary, value binary, timestamp timestamp"), with_arrival=True).drop("trade_value")
+    expected = parse_trades(spark.createDataFrame(kept, "key binary, value binary, timestamp timestamp"), arrival()).drop("trade_value")
     assert_same_multiset(spark_rows(unique.read_unique_trades(spark, f"{scratch}/out")), spark_rows(expected))
 
 
@@ -64,7 +64,7 @@ def test_copies_within_reach_of_a_copy_go_too(spark, scratch):
 def test_late_and_counted_trades_make_all_trades(spark, data_root, scratch, pieces):
     feed = spark.read.parquet(str(data_root / "sf0.001" / "opening_feed.parquet"))
     arrive(feed, f"{scratch}/topic", cuts(feed, pieces), lambda topic: late.split_late_trades(topic, f"{scratch}/out", **DRAIN))
-    trades = parse_trades(feed, with_arrival=True)
+    trades = parse_trades(feed, arrival())
 
     def slot(when):
         return when - timedelta(seconds=when.second % 30, microseconds=when.microsecond)
@@ -93,3 +93,62 @@ def test_late_and_counted_trades_make_all_trades(spark, data_root, scratch, piec
         assert counted + missed_by_window[window] == row["trade_count"]
         if not missed_by_window[window]:
             assert_same_multiset([tuple(final[window])[:9]], [tuple(row)[:9]])
+
+
+def timely_messages(feed, decode):
+    """Decoded messages timed within two hours of their arrival, each message once."""
+    rows = decode(feed, F.col("timestamp").alias("arrived_at"), F.col("key"), F.col("value")).where("timestamp IS NOT NULL").collect()
+    found = {(row["key"] and bytes(row["key"]), bytes(row["value"])): row for row in rows if abs(row["timestamp"] - row["arrived_at"]) <= timedelta(hours=2)}
+    return list(found.values())
+
+
+def positive(value):
+    return value is not None and value > 0
+
+
+def used_trades(feed):
+    return [row for row in timely_messages(feed, parse_trades) if row["symbol"] is not None and positive(row["price"]) and positive(row["size"])]
+
+
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_bursts_end_with_a_pause(spark, data_root, scratch, pieces):
+    feed = spark.read.parquet(str(data_root / "sf0.001" / "trade_feed.parquet"))
+    arrive(feed, f"{scratch}/topic", cuts(feed, pieces), lambda topic: bursts.find_bursts(topic, f"{scratch}/out", **DRAIN))
+    runs = defaultdict(list)
+    for row in sorted(used_trades(feed), key=lambda row: (row["symbol"], row["timestamp"])):
+        own = runs[row["symbol"]]
+        if own and row["timestamp"] - own[-1][-1]["timestamp"] <= timedelta(minutes=1):
+            own[-1].append(row)
+        else:
+            own.append([row])
+    expected = [(symbol, run[0]["timestamp"], run[-1]["timestamp"], len(run), sum(r["size"] for r in run),
+                 sum(r["price"] * r["size"] for r in run) / sum(r["size"] for r in run), min(r["price"] for r in run), max(r["price"] for r in run))
+                for symbol, own in runs.items() for run in own]
+    assert max(row[3] for row in expected) > 1
+    assert_same_multiset(spark_rows(bursts.read_bursts(spark, f"{scratch}/out")), expected)
+
+
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_trades_meet_the_quote_in_force(spark, data_root, scratch, pieces):
+    trades, quotes = (spark.read.parquet(str(data_root / "sf0.001" / f"{name}_feed.parquet")) for name in ("trade", "quote"))
+    done = []
+
+    def run(topic):
+        quote_part = quotes if not done else quotes.limit(0)  # the quotes run ahead
+        quote_part.coalesce(1).write.mode("append").parquet(f"{scratch}/quotes")
+        done.append(topic)
+        quoted.store_quoted_trades(topic, topics.read_landing_folder(spark, f"{scratch}/quotes"), f"{scratch}/out", **DRAIN)
+
+    arrive(trades, f"{scratch}/topic", cuts(trades, pieces), run)
+    in_force = defaultdict(list)
+    for row in timely_messages(quotes, parse_quotes):
+        if positive(row["bid_price"]) and row["ask_price"] is not None and row["ask_price"] > row["bid_price"]:
+            in_force[row["symbol"]].append((row["timestamp"], (row["ingested_at"] is not None, row["ingested_at"]), row["bid_price"], row["ask_price"]))
+    expected = []
+    for row in used_trades(trades):
+        known = [quote for quote in in_force[row["symbol"]] if timedelta(0) <= row["timestamp"] - quote[0]]
+        best = max(known, default=None)
+        best = best if best and row["timestamp"] - best[0] <= timedelta(minutes=10) else None
+        expected.append((row["symbol"], row["price"], row["size"], row["timestamp"], *((best[2], best[3], best[0]) if best else (None, None, None))))
+    assert any(row[4] for row in expected)
+    assert_same_multiset(spark_rows(quoted.read_quoted_trades(spark, f"{scratch}/out")), expected)

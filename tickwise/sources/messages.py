@@ -21,6 +21,14 @@ from tickwise.functions.schemas import (QUOTE_COLUMNS, QUOTE_MESSAGE_SCHEMA, TRA
                                         TRADE_MESSAGE_SCHEMA)
 from tickwise.functions.timestamps import parse_iso_timestamp
 
+# The time at which a message arrived, as a column to keep when it is decoded.
+ARRIVAL = "arrived_at"
+
+
+def arrival() -> Column:
+    return F.col("timestamp").alias(ARRIVAL)
+
+
 # Of the tokens that are no JSON numbers only a bare NaN counts.  Spark's reader
 # also turns infinities and the quoted text "NaN" into doubles; those become NULL.
 _QUOTED_FIELD = r'"{name}"\s*:\s*"'
@@ -47,14 +55,18 @@ def _decoded(feed: DataFrame, schema, *kept: Column) -> DataFrame:
     return feed.select(F.inline(F.array(F.struct(text.alias("_text"), decoded.alias("_d"), *kept))))
 
 
-def parse_trades(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
+def _kept_names(decoded: DataFrame) -> list[str]:
+    return [name for name in decoded.columns if name not in ("_text", "_d")]
+
+
+def parse_trades(feed: DataFrame, *kept: Column) -> DataFrame:
     """Decode trade messages into typed trades plus ``trade_value``.
 
     ``trade_value = price * size``, unrounded, NULL if either is NULL.
-    ``with_arrival`` adds the envelope's time as ``arrived_at``.
+    Columns of the envelope named in ``kept`` stay beside the decoded fields.
     """
-    arrival = [F.col("timestamp").alias("arrived_at")] if with_arrival else []
-    return (_decoded(feed, TRADE_MESSAGE_SCHEMA, *arrival)
+    decoded = _decoded(feed, TRADE_MESSAGE_SCHEMA, *kept)
+    return (decoded
             .select(
                 F.col("_d.symbol").alias("symbol"),
                 _number_field(F.col("_d"), F.col("_text"), "price").alias("price"),
@@ -62,13 +74,14 @@ def parse_trades(feed: DataFrame, with_arrival: bool = False) -> DataFrame:
                 F.col("_d.exchange").alias("exchange"),
                 parse_iso_timestamp(F.col("_d.timestamp")).alias("timestamp"),
                 parse_iso_timestamp(F.col("_d.ingested_at")).alias("ingested_at"),
-                *(["arrived_at"] if with_arrival else []))
+                *_kept_names(decoded))
             .withColumn("trade_value", F.col("price") * F.col("size")))
 
 
-def parse_quotes(feed: DataFrame) -> DataFrame:
-    """Decode quote messages into typed quotes; crossed or locked quotes stay."""
-    return (_decoded(feed, QUOTE_MESSAGE_SCHEMA)
+def parse_quotes(feed: DataFrame, *kept: Column) -> DataFrame:
+    """Decode quote messages into typed quotes; crossed or locked quotes stay.  ``kept`` as for trades."""
+    decoded = _decoded(feed, QUOTE_MESSAGE_SCHEMA, *kept)
+    return (decoded
             .select(
                 F.col("_d.symbol").alias("symbol"),
                 _number_field(F.col("_d"), F.col("_text"), "bid_price").alias("bid_price"),
@@ -76,7 +89,8 @@ def parse_quotes(feed: DataFrame) -> DataFrame:
                 F.col("_d.bid_size").alias("bid_size"),
                 F.col("_d.ask_size").alias("ask_size"),
                 parse_iso_timestamp(F.col("_d.timestamp")).alias("timestamp"),
-                parse_iso_timestamp(F.col("_d.ingested_at")).alias("ingested_at")))
+                parse_iso_timestamp(F.col("_d.ingested_at")).alias("ingested_at"),
+                *_kept_names(decoded)))
 
 
 # Wire format of message times: UTC, six fraction digits, no offset.

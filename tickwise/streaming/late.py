@@ -86,7 +86,7 @@ def split_late_trades(trade_topic: DataFrame, root: str, trigger=None, drain: bo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        trades = messages.parse_trades(batch, with_arrival=True).persist()
+        trades = messages.parse_trades(batch, messages.arrival()).persist()
         try:
             seen = times.read(spark, batch_id)
             windowed = trades_with_windows(trades, seen)

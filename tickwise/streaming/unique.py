@@ -57,7 +57,7 @@ def land_unique_trades(trade_topic: DataFrame, root: str, trigger=None, drain: b
         batch.persist()
         try:
             recent = carried.read(batch.sparkSession, batch_id)
-            landed = messages.parse_trades(first_arrivals(batch, recent), with_arrival=True)
+            landed = messages.parse_trades(first_arrivals(batch, recent), messages.arrival())
             landed.select(*TRADE_COLUMNS, "arrived_at").write.mode("overwrite").parquet(f"{root}/trades/batch={batch_id}")
             carried.write(recent_messages(batch, recent), batch_id)
         finally:
