@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import HOURLY_COLUMNS
-from tickwise.operators import checks, market, marts, reports, revisions, staging, windows
+from tickwise.operators import checks, market, marts, reports, revisions, staging, venues, windows
 from tickwise.operators.lateness import late_trade_report as _late_trade_report
 from tickwise.plans import lasting, layers
 from tickwise.session import reliable_checkpoint, run_folder
@@ -70,6 +70,11 @@ def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         messages.parse_quotes(market.without_copies(tables.quote_feed(spark, data_dir))))
 
 
+def venue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, volume and traded value by venue, symbol and hour with every subtotal."""
+    return venues.venue_totals(tables.landed_trades(spark, data_dir))
+
+
 # Window metrics --------------------------------------------------------------
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
