@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import HOURLY_COLUMNS
-from tickwise.operators import checks, market, marts, reports, revisions, staging, venues, windows
+from tickwise.operators import checks, distribution, market, marts, reports, revisions, staging, venues, windows
 from tickwise.operators.lateness import late_trade_report as _late_trade_report
 from tickwise.plans import lasting, layers
-from tickwise.session import reliable_checkpoint, run_folder
+from tickwise.session import reliable_checkpoint, run_folder, stored
 from tickwise.sources import messages, sinks, tables
 
 
@@ -63,6 +63,12 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.daily_bars(messages.parse_trades(market.without_copies(tables.trade_feed(spark, data_dir))))
 
 
+def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price quantiles and price levels per symbol, from stored hourly summaries."""
+    trades = messages.parse_trades(market.without_copies(tables.trade_feed(spark, data_dir)))
+    return distribution.daily_distribution(stored(distribution.hourly_summaries(trades), "hourly_price_summaries"))
+
+
 def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trades of each symbol compare with the quotes in force when they happened."""
     return market.execution_quality(
