@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import HOURLY_COLUMNS
-from tickwise.operators import checks, distribution, market, marts, reports, revisions, staging, venues, windows
+from tickwise.operators import (checks, correlations, distribution, history, market, marts, reports, revisions, spikes, staging, venues,
+                                windows)
 from tickwise.operators.lateness import late_trade_report as _late_trade_report
 from tickwise.plans import lasting, layers
 from tickwise.session import reliable_checkpoint, run_folder, stored
@@ -76,6 +77,22 @@ def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         messages.parse_quotes(market.without_copies(tables.quote_feed(spark, data_dir))))
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades priced far from their symbol's own last 30 minutes; messages sent again count once."""
+    return spikes.price_spikes(messages.parse_trades(market.without_copies(tables.trade_feed(spark, data_dir))))
+
+
+def trade_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Valid trades with repaired symbols, stored by trading day; all other messages go to a quarantine table beside them."""
+    output = output or run_folder(spark, "history")
+    return history.store_history(tables.trade_feed(spark, data_dir), tables.instruments(spark, data_dir), output)[0]
+
+
+def symbol_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the hourly price changes of each pair of instruments move together."""
+    return correlations.symbol_correlations(trade_history(spark, data_dir))
+
+
 def venue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades, volume and traded value by venue, symbol and hour with every subtotal."""
     return venues.venue_totals(tables.landed_trades(spark, data_dir))
