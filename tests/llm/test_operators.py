@@ -287,3 +287,16 @@ def test_kept_span_codes_equal_fresh_ones():
         ids, before = codes(data, starts, ends, word_hashes(data, starts, ends, fold_case=False))
         assert ids.astype(np.uint8).tobytes() == text.replace(b" ", b"")
         assert before.tolist() == [0, *np.cumsum(ends - starts)]
+
+
+def test_short_notices_and_links(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: MIT-0": "MIT-0", "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0", "SPDX-License-Identifier: Nothing": None,
+        "This tool is licensed under the GPLv2.": "GPL-2.0", "Version 2 of the GNU General Public License is older than version 3.": None,
+        "under the terms of version 2 of the GNU General Public License": "GPL-2.0",
+        "distributed under the terms of the Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "See https://creativecommons.org/licenses/by-nc/4.0/ for more.": "CC-BY-NC-4.0", "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "OFL-1.1",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages"
+        " arising from the use of this software. Permission is granted to anyone to use this software for any purpose,": "Zlib"}
+    assert licenses_in(spark, list(expected)) == [[name] if name else [] for name in expected.values()]

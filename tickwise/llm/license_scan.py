@@ -53,6 +53,9 @@ NOTICES = {
     "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "Zlib": ["This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any"
+             " damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose"],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1", "SIL Open Font License Version 1.1 - 26 February 2007"],
 }
 for _name, _kind, _version, _date in [
         ("GPL-1.0", "", "1", "February 1989"), ("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
@@ -62,14 +65,22 @@ for _name, _kind, _version, _date in [
     NOTICES.setdefault(_name, []).extend([
         f"This work is licensed under the {_license}, version {_version}", f"{_license} Version {_version}, {_date}",
         f"it under the terms of the {_license} as published by the Free Software Foundation, either version {_version}",
-        f"it under the terms of the {_license} version {_version} as published by the Free Software Foundation"])
+        f"it under the terms of the {_license} version {_version} as published by the Free Software Foundation",
+        f"under the terms of version {_version} of the {_license}"])
+for _name in ["GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0"]:
+    _short, _version = _name.removesuffix(".0").split("-")
+    NOTICES[_name] += [f"licensed under the {_short}v{_version}", f"licensed under {_short}v{_version}"]
 for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
                       ("BY-ND", "Attribution-NoDerivatives"), ("BY-ND", "Attribution-NoDerivs"),
                       ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs")]:
     for _version, _area in [("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")]:
         _notices = NOTICES.setdefault(f"CC-{_short}-{_version}", [f"Licensed under CC {_short} {_version}"])
-        _notices.append(f"This work is licensed under a Creative Commons {_long} {_version} {_area} License")
+        _notices += [f"This work is licensed under a Creative Commons {_long} {_version} {_area} License",
+                     f"under the terms of the Creative Commons {_long} {_version} {_area} License",
+                     f"https://creativecommons.org/licenses/{_short.lower()}/{_version}"]
+for _name in NOTICES.keys() - {"BSD"}:
+    NOTICES[_name].append(f"SPDX-License-Identifier: {_name}")
 
 # Words that tell licenses with nearly the same notice apart.  A passage must have those of its template and no others.
 KINDS = ("GNU Lesser Library Affero Apache Mozilla Eclipse Boost Attribution SA NC ND ShareAlike NonCommercial NoDerivatives NoDerivs"
@@ -147,6 +158,10 @@ class Template:
         self.telling = kinds | versions if versions & set(self.words) else kinds
         self.told = [word for word in self.words if word in self.telling]
 
+    def may_occur(self, present: set[int]) -> bool:
+        """Whether texts with the words ``present`` can hold the notice."""
+        return present.issuperset(self.told) and sum(word in present for word in self.words) >= LEAST_COVERAGE * len(self.words)
+
     def match(self, text: np.ndarray, start: int, end: int) -> tuple[int, int, int] | None:
         """(number of matched words, first word, end) of the notice between ``start`` and ``end``; None if it is another or none."""
         matched = align(text[start:end].tolist(), self.words)
@@ -201,7 +216,7 @@ def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = N
                 present = set(np.unique(hashes[candidates]).tolist())
                 passages: list[set] = [set() for _ in range(end - first)]
                 for template in templates:
-                    if not present.issuperset(template.told):
+                    if not template.may_occur(present):
                         continue
                     size = len(template.words)
                     for a, b in _dense_passages(candidates[np.isin(hashes[candidates], template.hashes)], size):
