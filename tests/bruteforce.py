@@ -80,8 +80,8 @@ def decode_quote(value):
 def r4(x):
     if x is None or math.isnan(x) or math.isinf(x):
         return x
-    nine = Decimal(repr(x)).quantize(Decimal("1e-9"), rounding=ROUND_HALF_UP)
-    return float(nine.quantize(Decimal("1e-4"), rounding=ROUND_HALF_UP))
+    settled = Decimal(repr(x)).quantize(Decimal("1e-11"), rounding=ROUND_HALF_UP)
+    return float(settled.quantize(Decimal("1e-4"), rounding=ROUND_HALF_UP))
 
 
 def _max(values):

@@ -7,8 +7,10 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.__main__ import main
+from tickwise.functions.rounding import r4
 from tickwise.operators import marts, reports
 from tickwise.plans import jobs
 from tickwise.sources.messages import parse_trades
@@ -43,6 +45,11 @@ def test_tokens_that_are_no_numbers(spark, token, price):
     assert parse_trades(feed).first()["price"] == price
 
 
+@pytest.mark.parametrize("value, rounded", [(1.00004999996, 1.0), (1.00005, 1.0001), (-1.00005, -1.0001), (1.0000499999999998, 1.0001), (0.30005, 0.3001)])
+def test_only_noise_counts_as_a_tie(spark, value, rounded):
+    assert spark.createDataFrame([(value,)], "x double").select(r4(F.col("x"))).first()[0] == rounded
+
+
 def test_a_stale_table_fails_the_monitor_run(spark, data_root, scratch, capsys):
     assert main(["run", "gated_refresh", str(data_root / "sf0.001"), "--output", f"{scratch}/report"]) == 1
     report = {row["check_name"]: row for row in spark.read.parquet(f"{scratch}/report").collect()}
