@@ -3,10 +3,11 @@
 Every reported price metric is rounded to four decimals with halves going
 away from zero.  Averages of already rounded values often land exactly on a
 tie, and two summation orders can put the same mean a few ulps either side
-of it.  Rounding first to eleven decimals removes that noise, so the tie
-is decided on the value the arithmetic meant.  A true quotient that near to a tie
-without being one takes a window of some ten million shares.  NaN, infinities and values too
-large for the decimal fall back to plain double rounding.
+of it.  Rounding first to eleven decimals removes that noise, so the tie is
+decided on the value the arithmetic meant.  A quotient that comes so near to a
+tie without being one takes a window of some ten million shares.  NaN,
+infinities and values too large for the decimal fall back to plain double
+rounding.
 """
 
 from __future__ import annotations
