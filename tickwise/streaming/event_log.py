@@ -62,4 +62,4 @@ class EventLog:
         found = spark.read.schema(f"{COLUMNS[kind]}, message string, hour long, batch long").parquet(f"{self.path}/{kind}")
         for limit, inside in ((first, F.col("hour") >= F.lit(first)), (end, F.col("hour") < F.lit(end))):
             found = found if limit is None else found.where(inside)
-        return found.dropDuplicates(["message"]).drop("message", "hour", "batch")
+        return found.drop("batch").distinct().drop("message", "hour")  # equal messages are equal in all columns
