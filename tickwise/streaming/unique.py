@@ -41,8 +41,8 @@ def recent_messages(batch: DataFrame, recent: DataFrame, seconds: int = COPY_SEC
     """Digests and last arrival of all messages that a later one can still be a copy of."""
     seen = recent.unionByName(batch.select(F.sha2("key", 256).alias("key_digest"), F.sha2("value", 256).alias("value_digest"), "timestamp"))
     newest = seen.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-    last = seen.groupBy(*DIGESTS).agg(F.max("timestamp").alias("timestamp"))
-    return last.where(F.unix_micros("timestamp") >= F.lit(newest) - seconds * 1_000_000)
+    in_reach = seen.where(F.unix_micros("timestamp") >= F.lit(newest) - seconds * 1_000_000)
+    return in_reach.groupBy(*DIGESTS).agg(F.max("timestamp").alias("timestamp"))
 
 
 def land_unique_trades(trade_topic: DataFrame, root: str, trigger=None, drain: bool = False) -> None:
