@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.windows import window_metrics
 from tickwise.sources import topics
 from tickwise.sources.messages import arrival, parse_quotes, parse_trades
-from tickwise.streaming import bursts, late, quoted, unique
+from tickwise.streaming import bursts, event_log, late, quoted, unique
 
 DRAIN = {"trigger": "available-now", "drain": True}
 HALF_MINUTE = timedelta(seconds=30)
@@ -152,3 +152,10 @@ def test_trades_meet_the_quote_in_force(spark, data_root, scratch, pieces):
         expected.append((row["symbol"], row["price"], row["size"], row["timestamp"], *((best[2], best[3], best[0]) if best else (None, None, None))))
     assert any(row[4] for row in expected)
     assert_same_multiset(spark_rows(quoted.read_quoted_trades(spark, f"{scratch}/out")), expected)
+
+
+def test_filing_parses_each_time_once(spark, capsys):
+    feed = spark.sql("SELECT timestamp'2024-03-04 10:00:00' AS timestamp").select(F.lit(b"A").alias("key"), F.lit(b"{}").alias("value"), "timestamp")
+    feed = spark.createDataFrame(feed.collect(), feed.schema)
+    event_log.timely_events(feed, event_log.TRADES).explain()
+    assert capsys.readouterr().out.count("try_cast(") == 1

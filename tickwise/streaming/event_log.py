@@ -18,7 +18,7 @@ from tickwise.sources import messages
 MOST_SKEW = 2 * 3600 * 1_000_000
 HOUR = 3600 * 1_000_000
 TRADES, QUOTES = "trades", "quotes"
-COLUMNS = {TRADES: "symbol string, price double, size int, timestamp timestamp, ingested_at timestamp",
+COLUMNS = {TRADES: "symbol string, price double, size int, timestamp timestamp",
            QUOTES: "symbol string, bid_price double, ask_price double, timestamp timestamp, ingested_at timestamp"}
 DECODERS = {TRADES: messages.parse_trades, QUOTES: messages.parse_quotes}
 
@@ -30,6 +30,22 @@ def tagged(trade_topic: DataFrame, quote_topic: DataFrame | None = None) -> Data
     return trades.unionByName(quotes[0]) if quotes else trades
 
 
+def timely_events(feed: DataFrame, kind: str) -> DataFrame:
+    """The events to file, with the ``hour`` of their time and a digest of their ``message``.
+
+    Spark does not push a filter through ``inline``, so each time is parsed once
+    and not again for the filter.
+    """
+    key = F.coalesce(F.sha2("key", 256), F.lit("-")).cast("binary")
+    message = F.unhex(F.sha2(F.concat(key, F.col("value")), 256)).alias("message")
+    names = [column.split()[0] for column in COLUMNS[kind].split(", ")]
+    decoded = DECODERS[kind](feed, messages.arrival(), message)
+    events = decoded.select(F.inline(F.array(F.struct(*names, "message", messages.ARRIVAL))))
+    time = F.unix_micros("timestamp")
+    timely = F.abs(time - F.unix_micros(messages.ARRIVAL)) <= MOST_SKEW
+    return events.where(timely).select(*names, "message", F.floor(time / HOUR).alias("hour"))
+
+
 @dataclass(frozen=True)
 class EventLog:
     """The filed events of some ``kinds`` of topic below ``path``."""
@@ -39,13 +55,8 @@ class EventLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """File one micro-batch of tagged messages; a batch that runs again replaces its own files."""
-        message = F.sha2(F.concat_ws(",", F.sha2("key", 256), F.lit("-"), F.sha2("value", 256)), 256).alias("message")
         for kind in self.kinds:
-            events = DECODERS[kind](batch.where(F.col("kind") == kind), messages.arrival(), message)
-            time = F.unix_micros("timestamp")
-            timely = F.abs(time - F.unix_micros(messages.ARRIVAL)) <= MOST_SKEW
-            names = [column.split()[0] for column in COLUMNS[kind].split(", ")]
-            (events.where(timely).select(*names, "message", F.floor(time / HOUR).alias("hour"))
+            (timely_events(batch.where(F.col("kind") == kind), kind)
              .write.mode("overwrite").partitionBy("hour").parquet(f"{self.path}/{kind}/batch={batch_id}"))
         seen = batch.groupBy("kind").agg(F.max(F.unix_micros("timestamp")).alias("newest"))
         seen.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/seen/batch={batch_id}")
@@ -59,7 +70,7 @@ class EventLog:
 
     def events(self, spark: SparkSession, kind: str, first: int | None, end: int | None = None) -> DataFrame:
         """Events of the hours from ``first`` up to ``end``, each message once."""
-        found = spark.read.schema(f"{COLUMNS[kind]}, message string, hour long, batch long").parquet(f"{self.path}/{kind}")
+        found = spark.read.schema(f"{COLUMNS[kind]}, message binary, hour long, batch long").parquet(f"{self.path}/{kind}")
         for limit, inside in ((first, F.col("hour") >= F.lit(first)), (end, F.col("hour") < F.lit(end))):
             found = found if limit is None else found.where(inside)
         return found.drop("batch").distinct().drop("message", "hour")  # equal messages are equal in all columns
